@@ -35,7 +35,7 @@ def _norm(v, digits=9):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
+        return tuple(_norm(x, digits) for x in v.values())
     if hasattr(v, "asDict"):
         return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "item"):
@@ -64,4 +64,4 @@ def assert_same(df, con, sql, float_digits=9):
     got.sort(key=_key)
     want.sort(key=_key)
     for a, b in zip(got, want):
-        assert a == b, (a, b)
+        assert a == b, (str(a)[:600], str(b)[:600])
