@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from quarry.operators.features import hash_fold, hash_split
 from quarry.operators.metrics import prediction_residuals, regression_metrics
 from quarry.operators.profiling import gaussian_kde, histogram_2d
-from quarry.sources.candles import CANDLE_KEY, day_of, latest_candles, split_candles
+from quarry.functions.time import utc_day
+from quarry.sources.candles import CANDLE_KEY, latest_candles, split_candles
 from quarry.sources.tables import read_table
 from quarry.workspace import fresh_dir
 
@@ -88,7 +89,7 @@ def candle_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars per symbol and UTC day: first open, last close, high, low, volume,
     trades and hours. A grouped aggregation (``min_by`` / ``max_by`` for the ends)."""
     c = typed_candles(spark, data_dir)
-    return c.groupBy("symbol", day_of(F.col("open_time")).alias("day")).agg(
+    return c.groupBy("symbol", utc_day(F.col("open_time")).alias("day")).agg(
         F.min_by("open", "open_time").alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),

@@ -78,7 +78,3 @@ def latest_candles(raw: DataFrame) -> DataFrame:
     best = latest_per_key(fetches, CANDLE_KEY, ["fetched_at", "_kline_text"])
     return best.select(*CANDLE_COLUMNS)
 
-
-def day_of(ts_millis_col: Column) -> Column:
-    """UTC calendar day of an instant, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_millis(ts_millis_col) / F.lit(86_400_000)).cast("int"))
