@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarry.operators.latest import latest_per_key
+from quarry.plans.polls import LOG_LINES_SQL
 from quarry.sources.logs import READING_COLUMNS, parse_poll_log
 from quarry.streaming.batchlog import BatchLog
 from quarry.workspace import fresh_dir
@@ -96,3 +97,11 @@ def stream_sales_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_schema() -> StructType:
     return StructType.fromDDL(READING_SCHEMA)
+
+
+# The final hourly result stated in DuckDB SQL over the raw log lines.
+STREAM_SALES_HOURLY_SQL = "WITH " + LOG_LINES_SQL + """
+SELECT date_trunc('hour', ts) AS window_start, product, CAST(sum(CAST(val AS INTEGER)) AS BIGINT) AS total_sales,
+       count(*) AS n_readings, count(DISTINCT host) AS n_hosts
+FROM k WHERE kind = 'reading' GROUP BY 1, 2
+"""

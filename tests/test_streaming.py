@@ -11,11 +11,7 @@ from quarry.streaming.batchlog import BatchLog
 from tests.conftest import data_root
 from tests.oracle import assert_same, duck
 
-HOURLY_SQL = "WITH " + polls.LOG_LINES_SQL + """
-SELECT date_trunc('hour', ts) AS window_start, product, CAST(sum(CAST(val AS INTEGER)) AS BIGINT) AS total_sales,
-       count(*) AS n_readings, count(DISTINCT host) AS n_hosts
-FROM k WHERE kind = 'reading' GROUP BY 1, 2
-"""
+HOURLY_SQL = spolls.STREAM_SALES_HOURLY_SQL
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])
