@@ -12,7 +12,9 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.joins import broadcast_if_small
 from quarry.operators.quantiles import exact_quantiles
+from quarry.workspace import shared_root
 
 
 def _col(c) -> Column:
@@ -147,26 +149,27 @@ def describe(df: DataFrame, columns: list[str]) -> DataFrame:
 def box_stats(df: DataFrame, value: str, group: str) -> DataFrame:
     """Quartiles, 1.5 IQR whiskers and outlier counts per group.
 
-    Quartiles come from the exact-quantile operator; the fences are joined back on the
-    group key (one row per group), then whiskers and outliers are one more aggregation.
+    Quartiles come from the exact-quantile operator; the fences (one row per group) are
+    joined back, and whiskers and outliers are one more aggregation.
     """
     base = df.select(F.col(group), F.col(value).cast("double").alias("_v")).where(
         F.col("_v").isNotNull() & F.col(group).isNotNull()
     )
     q = exact_quantiles(base, "_v", {"q1": 0.25, "median": 0.5, "q3": 0.75}, [group])
-    q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
-    fenced = base.join(q.select(group, "q1", "q3", "iqr"), group, "inner")
+    shared_root(df.sparkSession)
+    # One row per group, computed once (checkpointed to the shared folder), then broadcast
+    # after a size check so a hot group is not funnelled into one join task.
+    q = q.withColumn("iqr", F.col("q3") - F.col("q1")).checkpoint(eager=True)
+    fenced = base.join(broadcast_if_small(q.select(group, "q1", "q3", "iqr")), group, "inner")
     lo_f = F.col("q1") - 1.5 * F.col("iqr")
     hi_f = F.col("q3") + 1.5 * F.col("iqr")
+    # Whiskers are data values inside the fences, so outside the whiskers means outside the fences.
     whisk = fenced.groupBy(group).agg(
         F.min(F.when(F.col("_v") >= lo_f, F.col("_v"))).alias("whisker_lo"),
         F.max(F.when(F.col("_v") <= hi_f, F.col("_v"))).alias("whisker_hi"),
+        F.count_if((F.col("_v") < lo_f) | (F.col("_v") > hi_f)).alias("n_outliers"),
     )
-    # Whiskers are data values inside the fences, so outside the whiskers means outside the fences.
-    outs = fenced.groupBy(group).agg(
-        F.count_if((F.col("_v") < lo_f) | (F.col("_v") > hi_f)).alias("n_outliers")
-    )
-    return q.join(whisk, group).join(outs, group).select(
+    return q.join(whisk, group).select(
         group, "n", "q1", "median", "q3", "iqr", "whisker_lo", "whisker_hi", "n_outliers"
     )
 
@@ -191,11 +194,15 @@ def normalized_crosstab(df: DataFrame, row: str, col: str, normalize_by: str) ->
 def gaussian_kde(df: DataFrame, value: str | Column, points: int = 1000) -> DataFrame:
     """Gaussian kernel density on an evenly spaced grid (Scott-style bandwidth s * n^-1/5).
 
-    Each row's kernel values on the grid are generated and summed per grid index. The
-    generation is pipelined into the partial aggregation, so each task shuffles at most
-    ``points`` partial sums whatever the data size; the work is one pass over the data
-    times ``points`` kernel evaluations.
+    Bandwidth and grid come from one aggregation (count, deviation, range). Each Arrow
+    batch of values then adds its kernel contributions to ``points`` partial sums with
+    NumPy, so a task emits one small array however many values it holds; the arrays are
+    summed per grid index in a final aggregation. The work is one pass over the data,
+    with ``points`` kernel evaluations per value done in vectorised code.
     """
+    import numpy as np
+    import pandas as pd
+
     v = _col(value).cast("double")
     vals = df.select(v.alias("x")).where(F.col("x").isNotNull())
     st = vals.agg(F.count("x"), F.stddev_samp("x"), F.min("x"), F.max("x")).first()
@@ -208,16 +215,21 @@ def gaussian_kde(df: DataFrame, value: str | Column, points: int = 1000) -> Data
     r = hi - lo
     start, stop = lo - r / 2, hi + r / 2
     step = (stop - start) / (points - 1)
-    grid = F.transform(F.sequence(F.lit(0), F.lit(points - 1)), lambda i: F.lit(start) + i * F.lit(step))
-    contrib = vals.select(
-        F.transform(grid, lambda g: F.exp(-F.pow((g - F.col("x")) / F.lit(h), 2) / 2)).alias("k")
-    )
-    summed = contrib.select(F.posexplode("k").alias("grid_index", "k")).groupBy("grid_index").agg(
-        F.sum("k").alias("s")
-    )
+    grid = start + np.arange(points) * step
+
+    def partial_sums(batches):
+        acc = np.zeros(points)
+        for pdf in batches:
+            x = pdf["x"].to_numpy(np.float64)
+            for c in range(0, len(x), 4096):
+                z = (grid[None, :] - x[c:c + 4096, None]) / h
+                acc += np.exp(-(z * z) / 2).sum(axis=0)
+        yield pd.DataFrame({"grid_index": np.arange(points, dtype=np.int32), "s": acc})
+
+    summed = vals.mapInPandas(partial_sums, "grid_index int, s double").groupBy("grid_index").agg(F.sum("s").alias("s"))
     norm = n * h * math.sqrt(2 * math.pi)
     return summed.select(
-        F.col("grid_index").cast("int"),
+        "grid_index",
         (F.lit(start) + F.col("grid_index") * F.lit(step)).alias("x"),
         (F.col("s") / F.lit(norm)).alias("density"),
     )
