@@ -162,3 +162,44 @@ FLIGHT_VECTOR_INDEX_SQL = FLIGHTS_SQL + "\n" + "\nUNION ALL\n".join(
     f"CASE WHEN count(DISTINCT {c}) <= 10 THEN list_sort(list(DISTINCT CAST({c} AS DOUBLE)) FILTER (WHERE {c} IS NOT NULL)) END AS categories FROM fl"
     for c in INDEX_FEATURES
 )
+
+
+def flight_cancel_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An MLlib pipeline that predicts cancellation from the schedule: index the carrier
+    and the label, assemble features, mark low-cardinality features as categorical, fit a
+    tree, and map predictions back to label text. Accuracy per key-hash split, beside the
+    majority-class baseline."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import DecisionTreeClassifier
+    from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler, VectorIndexer
+
+    from quarry.operators.features import hash_split
+
+    f = flights(spark, data_dir).where(F.col("cancelled").isNotNull()).select(
+        "src_file", "line_no", "month", "day_of_week", F.expr("crs_dep_time div 100").alias("crs_hour"),
+        F.coalesce("carrier", F.lit("?")).alias("carrier"), "distance", F.col("cancelled").cast("string").alias("outcome"),
+    )
+    f = hash_split(f, ["src_file", "line_no"], 0.2, SAMPLE_SEED)
+    label_ix = StringIndexer(inputCol="outcome", outputCol="label", stringOrderType="alphabetAsc")
+    stages = [
+        StringIndexer(inputCol="carrier", outputCol="carrier_ix", handleInvalid="keep"),
+        label_ix,
+        VectorAssembler(inputCols=["month", "day_of_week", "crs_hour", "carrier_ix", "distance"], outputCol="raw",
+                        handleInvalid="skip"),
+        VectorIndexer(inputCol="raw", outputCol="features", maxCategories=10, handleInvalid="keep"),
+        DecisionTreeClassifier(featuresCol="features", labelCol="label", maxDepth=5, maxBins=64, seed=SAMPLE_SEED),
+    ]
+    model = Pipeline(stages=stages).fit(f.where(F.col("split") == "train"))
+    labels = model.stages[1].labels
+    pred = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels).transform(model.transform(f))
+    per = pred.groupBy("split").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("outcome") == F.col("predicted")).alias("_ok"),
+        F.count_if(F.col("outcome") == "1").alias("n_cancelled"),
+        F.count_if(F.col("predicted") == "1").alias("n_predicted_cancelled"),
+    )
+    return per.select(
+        "split", "n", (F.col("_ok") / F.col("n")).alias("accuracy"),
+        (F.greatest(F.col("n_cancelled"), F.col("n") - F.col("n_cancelled")) / F.col("n")).alias("baseline_accuracy"),
+        "n_cancelled", "n_predicted_cancelled",
+    )

@@ -16,6 +16,8 @@ tables; the tests compare both.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -738,3 +740,50 @@ SELECT customer_id, coalesce(s.g, (SELECT g FROM gm)) AS gender,
        coalesce(s.b, (SELECT b FROM bm)) AS birth_year
 FROM s
 """
+
+
+# --------------------------------------------------------------------------- SQL and outer joins
+
+
+def channel_sales_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly lines, amount and returns per clean channel, written as Spark SQL over a
+    temporary view of the cleaned transactions (the SQL goes through the same optimiser
+    as DataFrame code)."""
+    lines = _txns(spark, data_dir).select(
+        _sale_year().alias("yr"), clean_channel(F.col("store_type")).alias("store_type"), "qty", "total_amt"
+    )
+    view = f"retail_lines_{uuid.uuid4().hex}"
+    lines.createOrReplaceTempView(view)
+    return spark.sql(
+        f"SELECT yr, store_type, count(*) AS n_lines, sum(total_amt) AS total_amt, "
+        f"count_if(qty < 0) AS n_returns FROM {view} GROUP BY yr, store_type"
+    )
+
+
+CHANNEL_SALES_SQL_SQL = f"""
+SELECT {_YR} AS yr, {_CH} AS store_type, count(*) AS n_lines, sum(total_amt) AS total_amt,
+       count(*) FILTER (WHERE qty < 0) AS n_returns
+FROM retail_txns GROUP BY 1, 2
+"""
+
+
+def shopper_activity_outer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer id seen in the shopper master or in the transactions (a full outer
+    join of the master with per-customer line counts): whether it is in the master and
+    how many lines it has. Lines are counted per customer before the join."""
+    master = read_table(spark, data_dir, "shoppers").select("customer_id", F.lit(True).alias("_m")).dropDuplicates(
+        ["customer_id"]
+    )
+    activity = _txns(spark, data_dir).groupBy(F.col("cust_id").alias("customer_id")).agg(F.count(F.lit(1)).alias("_n"))
+    j = master.join(activity, "customer_id", "full")
+    return j.select(
+        "customer_id", F.col("_m").isNotNull().alias("in_master"), F.coalesce("_n", F.lit(0)).alias("n_lines")
+    )
+
+
+SHOPPER_ACTIVITY_OUTER_SQL = """
+SELECT coalesce(m.customer_id, a.cust_id) AS customer_id, m.customer_id IS NOT NULL AS in_master,
+       coalesce(a.n, 0) AS n_lines
+FROM (SELECT DISTINCT customer_id FROM shoppers) m
+FULL OUTER JOIN (SELECT cust_id, count(*) AS n FROM retail_txns GROUP BY cust_id) a ON m.customer_id = a.cust_id
+"""

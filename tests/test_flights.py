@@ -32,3 +32,10 @@ def test_sample_is_reproducible_and_sized(spark, odd_dir):
     assert ka == keys(b) and len(set(ka)) == len(ka)
     n = flights.flights(spark, odd_dir).count()
     assert abs(len(ka) - 0.1 * n) <= 4 * math.sqrt(0.09 * n)
+
+
+def test_cancel_pipeline(spark, odd_dir):
+    rows = {r["split"]: r for r in flights.flight_cancel_pipeline(spark, odd_dir).collect()}
+    assert set(rows) == {"train", "test"}
+    assert rows["train"]["accuracy"] >= rows["train"]["baseline_accuracy"] - 1e-9
+    assert rows["test"]["accuracy"] >= rows["test"]["baseline_accuracy"] - 0.02

@@ -47,3 +47,10 @@ def test_drop_null_columns_keeps_only_complete_columns(spark, odd_dir):
     for c in out.columns:
         assert con.execute(f"select count(*) from retail_txns where {c} is null").fetchone()[0] == 0
     assert "transaction_id" in out.columns and "total_amt" not in out.columns
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_added_sql_and_outer_join(spark, small_dir, odd_dir, which):
+    d = small_dir if which == "small" else odd_dir
+    assert_same(retail.channel_sales_sql(spark, d), duck(d), retail.CHANNEL_SALES_SQL_SQL)
+    assert_same(retail.shopper_activity_outer(spark, d), duck(d), retail.SHOPPER_ACTIVITY_OUTER_SQL)
