@@ -177,18 +177,24 @@ def box_stats(df: DataFrame, value: str, group: str) -> DataFrame:
 def normalized_crosstab(df: DataFrame, row: str, col: str, normalize_by: str) -> DataFrame:
     """Pair counts with zero cells, and each cell's share within ``normalize_by``.
 
-    The levels of each side come from grouped distincts (small); the full grid is their
-    equi-join on a constant key, and the share divides by a window total per level.
+    ``pivot`` spreads the column levels (Spark collects them, up to
+    ``spark.sql.pivotMaxValues``, as a crosstab's levels are few) and fills absent pairs
+    with 0; ``unpivot`` turns the wide counts back into one row per cell. The share
+    divides by a window total per level over that small result.
     """
-    pairs = df.where(F.col(row).isNotNull() & F.col(col).isNotNull()).groupBy(row, col).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    rows = pairs.select(row).distinct().withColumn("_k", F.lit(0))
-    cols = pairs.select(col).distinct().withColumn("_k", F.lit(0))
-    grid = rows.join(cols, "_k").drop("_k")
-    full = grid.join(pairs, [row, col], "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("long"))
+    pairs = df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
+    levels = [r[0] for r in pairs.select(col).distinct().orderBy(col).collect()]
+    if not levels:
+        return df.sparkSession.createDataFrame([], f"{row} {df.schema[row].dataType.simpleString()}, "
+                                               f"{col} {df.schema[col].dataType.simpleString()}, n bigint, share double")
+    names = [f"_l{i}" for i in range(len(levels))]
+    wide = pairs.groupBy(row).pivot(col, levels).count()
+    wide = wide.select(row, *[F.coalesce(F.col(f"`{lvl}`"), F.lit(0)).cast("long").alias(n) for lvl, n in zip(levels, names)])
+    long = wide.select(row, F.explode(F.array(*[
+        F.struct(F.lit(lvl).alias(col), F.col(n).alias("n")) for lvl, n in zip(levels, names)
+    ])).alias("_c")).select(row, f"_c.{col}", "_c.n")
     total = F.sum("n").over(Window.partitionBy(normalize_by))
-    return full.withColumn("share", F.try_divide(F.col("n").cast("double"), total))
+    return long.withColumn("share", F.try_divide(F.col("n").cast("double"), total))
 
 
 def gaussian_kde(df: DataFrame, value: str | Column, points: int = 1000) -> DataFrame:

@@ -10,9 +10,9 @@ one hash map inside one task, so a group holding a third of a large table does n
    contiguous slice of each group's sorted values, so a hot group is spread over many
    partitions.
 3. Per partition and group only the row count reaches a small table; running sums over it
-   give each slice's first global rank.
-4. Each wanted rank is routed to the one slice that contains it and is resolved there by a
-   running sum over that slice alone.
+   give each slice's first global rank and the group's size.
+4. The wanted ranks follow from the group size; each is kept on the one slice that
+   contains it and resolved there by a running sum over that slice alone.
 
 Nothing is collected to the driver and no task sees more than one range slice.
 ``approx_quantiles`` is the cheaper single-pass alternative for large data.
@@ -49,7 +49,7 @@ def exact_quantiles(
     spark = df.sparkSession
     g = list(group_cols)
     whole = not g
-    if whole:  # one group for the whole table; the key is a constant, not a cross join
+    if whole:  # the whole table is one group
         df, g = df.withColumn("_all", F.lit(0)), ["_all"]
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -71,28 +71,20 @@ def exact_quantiles(
         F.sum("_slice_n").over(by_group_all).alias("n"),
     )
 
-    # The wanted ranks (0-based) per group, and the slice that holds each of them.
+    # The wanted ranks (0-based) follow from each group's size, which every slice row
+    # carries; each rank is kept on the one slice whose range contains it.
     names = list(probs)
-    prob_rows = F.explode(
-        F.array(*[F.struct(F.lit(k).alias("_q"), F.lit(float(p)).alias("_p")) for k, p in probs.items()])
-    )
-    totals = slices.select(*g, "n").distinct().select(*g, "n", prob_rows.alias("_qp"))
-    pos = F.col("_qp._p") * (F.col("n") - 1)
-    targets = totals.select(
-        *g,
-        "n",
-        F.col("_qp._q").alias("_q"),
-        pos.alias("_pos"),
-        F.explode(
-            F.array_distinct(F.array(F.floor(pos).cast("long"), F.ceil(pos).cast("long")))
-            if interpolation == "linear"
-            else F.array(F.floor(pos).cast("long"))
-        ).alias("_rank"),
-    )
-    located = targets.join(slices.drop("n"), on=g, how="inner").where(
+    wanted = []
+    for k, p in probs.items():
+        pos = F.lit(float(p)) * (F.col("n") - 1)
+        ranks = [F.floor(pos), F.ceil(pos)] if interpolation == "linear" else [F.floor(pos)]
+        wanted += [F.struct(F.lit(k).alias("_q"), pos.alias("_pos"), r.cast("long").alias("_rank")) for r in ranks]
+    located = slices.select("_pid", *g, "n", "_slice_start", "_slice_n", F.explode(F.array(*wanted)).alias("_t")).select(
+        "_pid", *g, "n", "_slice_start", "_slice_n", "_t._q", "_t._pos", "_t._rank"
+    ).where(
         (F.col("_rank") >= F.col("_slice_start"))
         & (F.col("_rank") < F.col("_slice_start") + F.col("_slice_n"))
-    ).select("_pid", *g, "n", "_q", "_pos", "_rank", "_slice_start")
+    ).drop("_slice_n").dropDuplicates(["_pid", *g, "_q", "_rank"])
 
     # Inside the slice, the value whose cumulative count range covers the rank.
     in_slice = Window.partitionBy("_pid", *g).orderBy("_v").rowsBetween(
