@@ -265,7 +265,7 @@ def unknown_customer_txns(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _txns(spark, data_dir)
     shopper_ids = read_table(spark, data_dir, "shoppers").select(F.col("customer_id").alias("cust_id"))
     unknown = t.select("cust_id").distinct().join(shopper_ids, "cust_id", "left_anti")
-    return t.join(broadcast_if_small(unknown), "cust_id", "left_semi").select(*TXN_COLUMNS)
+    return t.join(broadcast_if_small(unknown, materialize=True), "cust_id", "left_semi").select(*TXN_COLUMNS)
 
 
 UNKNOWN_CUSTOMER_TXNS_SQL = """
@@ -787,3 +787,35 @@ SELECT coalesce(m.customer_id, a.cust_id) AS customer_id, m.customer_id IS NOT N
 FROM (SELECT DISTINCT customer_id FROM shoppers) m
 FULL OUTER JOIN (SELECT cust_id, count(*) AS n FROM retail_txns GROUP BY cust_id) a ON m.customer_id = a.cust_id
 """
+
+
+def txn_return_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns matched to their sales: a return reuses its sale's transaction id, so the
+    table is joined to itself on the id. Copies are dropped and each side is reduced to
+    one row per id first, so the self join is one-to-one and a repeated id cannot
+    multiply rows. One row per id with both a sale and a return: sale and return days
+    (earliest sale, latest return), days between, units sold and returned."""
+    d = _txns(spark, data_dir).dropDuplicates().select(
+        "transaction_id", "qty", parse_mixed_date(F.col("tran_date")).alias("day")
+    )
+    sales = d.where(F.col("qty") > 0).groupBy("transaction_id").agg(
+        F.min("day").alias("sale_date"), F.sum("qty").cast("long").alias("qty_sold")
+    )
+    returns = d.where(F.col("qty") < 0).groupBy("transaction_id").agg(
+        F.max("day").alias("return_date"), (-F.sum("qty")).cast("long").alias("qty_returned")
+    )
+    j = sales.join(returns, "transaction_id", "inner")
+    return j.select(
+        "transaction_id", "sale_date", "return_date",
+        F.date_diff(F.col("return_date"), F.col("sale_date")).alias("days_between"), "qty_sold", "qty_returned",
+    )
+
+
+TXN_RETURN_LAG_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM retail_txns),
+t AS (SELECT transaction_id, qty, CAST({SALE_DATE_SQL.format(c='tran_date')} AS DATE) AS day FROM d),
+s AS (SELECT transaction_id, min(day) AS sale_date, CAST(sum(qty) AS BIGINT) AS qty_sold FROM t WHERE qty > 0 GROUP BY 1),
+r AS (SELECT transaction_id, max(day) AS return_date, CAST(-sum(qty) AS BIGINT) AS qty_returned FROM t WHERE qty < 0 GROUP BY 1)
+SELECT s.transaction_id, sale_date, return_date, CAST(return_date - sale_date AS INTEGER) AS days_between, qty_sold, qty_returned
+FROM s JOIN r ON s.transaction_id = r.transaction_id
+"""

@@ -54,3 +54,9 @@ def test_added_sql_and_outer_join(spark, small_dir, odd_dir, which):
     d = small_dir if which == "small" else odd_dir
     assert_same(retail.channel_sales_sql(spark, d), duck(d), retail.CHANNEL_SALES_SQL_SQL)
     assert_same(retail.shopper_activity_outer(spark, d), duck(d), retail.SHOPPER_ACTIVITY_OUTER_SQL)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_return_lag_self_join(spark, small_dir, odd_dir, which):
+    d = small_dir if which == "small" else odd_dir
+    assert_same(retail.txn_return_lag(spark, d), duck(d), retail.TXN_RETURN_LAG_SQL)
