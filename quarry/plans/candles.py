@@ -44,7 +44,7 @@ def candle_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/candles")
 
 
-# DuckDB form of the typed, deduplicated candles, shared by the reference SQL below.
+# DuckDB form of the typed, deduplicated candles, shared by the SQL statements below.
 TYPED_CANDLES_SQL = """
 WITH raw AS (
   SELECT *, len(kline) = 12

@@ -40,7 +40,7 @@ def _f(pos: int, kind: str) -> str:
     return present if kind == "VARCHAR" else f"TRY_CAST({present} AS {kind})"
 
 
-# DuckDB form of the typed flights, shared by the reference SQL below.
+# DuckDB form of the typed flights, shared by the SQL statements below.
 FLIGHTS_SQL = f"""
 WITH p AS (SELECT src_file, line_no, string_split(line, ',') AS parts FROM flight_lines),
 fl AS (

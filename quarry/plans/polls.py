@@ -21,7 +21,7 @@ def block_log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/readings")
 
 
-# DuckDB form of the log classification, shared by the reference SQL below.
+# DuckDB form of the log classification, shared by the SQL statements below.
 LOG_LINES_SQL = """
 l AS (SELECT file, line_no, line,
              CASE WHEN regexp_full_match(line, '[A-Z][a-z]{2} [A-Z][a-z]{2} +\\d{1,2} \\d{2}:\\d{2}:\\d{2} [A-Za-z]{1,6} \\d{4}')

@@ -22,12 +22,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.cleaning import CHANNELS, clean_channel, parse_mixed_date, strip_blanks
+from quarry.functions.cleaning import CHANNELS, clean_channel, parse_mixed_date
 from quarry.operators.cleaning import (
     drop_null_columns as _drop_null_columns,
     flag_copies,
     mode_value,
-    null_cell_count,
     null_profile,
     outside_count,
     row_null_distribution,
@@ -48,7 +47,7 @@ TXN_SCHEMA = (
     "prod_cat_code int, qty int, rate double, tax double, total_amt double, store_type string"
 )
 
-# DuckDB forms of the shared cleaning rules, used by the reference SQL below.
+# DuckDB forms of the shared cleaning rules, used by the SQL statements below.
 CLEAN_CHANNEL_SQL = (
     "CASE lower(regexp_replace({c}, '^[ \\t]+|[ \\t]+$', '', 'g')) "
     "WHEN 'e-shop' THEN 'e-Shop' WHEN 'mbr' THEN 'MBR' "

@@ -2,7 +2,6 @@ import math
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from quarry.operators.metrics import roc_auc
 from quarry.plans import payments

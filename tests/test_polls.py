@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from quarry.operators.fill import carry_forward
 from quarry.plans import polls
