@@ -116,11 +116,20 @@ def append_documents(
     fresh = batch.where(F.col(id_col).isNull()).withColumn(id_col, new_ids)
     given = batch.where(F.col(id_col).isNotNull())
     taken = existing.select(F.col(id_col).alias("_taken"), F.lit(True).alias("_exists"))
-    checked = given.join(taken, given[id_col] == taken["_taken"], "left")
-    rejects = checked.where(F.col("_exists").isNotNull()).drop("_taken", "_exists").withColumn(
-        "reject_reason", F.lit("id exists")
+    checked = given.join(taken, given[id_col] == taken["_taken"], "left").drop("_taken")
+    exists = checked.where(F.col("_exists").isNotNull()).drop("_exists").withColumn("reject_reason", F.lit("id exists"))
+    new = checked.where(F.col("_exists").isNull()).drop("_exists")
+    # Within the batch the first document per id (smallest JSON form) is kept and later
+    # ones are refused; the choice is a grouped min, so a much-repeated id is reduced
+    # inside each task before the shuffle.
+    new = new.withColumn("_doc", F.to_json(F.struct(*[F.col(c) for c in batch.columns])))
+    firsts = new.groupBy(id_col).agg(F.min("_doc").alias("_first"))
+    tagged = new.join(firsts, id_col)
+    accepted = tagged.where(F.col("_doc") == F.col("_first")).dropDuplicates([id_col]).select(*batch.columns)
+    repeated = tagged.where(F.col("_doc") != F.col("_first")).select(*batch.columns).withColumn(
+        "reject_reason", F.lit("id repeated in batch")
     )
-    accepted = checked.where(F.col("_exists").isNull()).drop("_taken", "_exists").dropDuplicates([id_col])
+    rejects = exists.unionByName(repeated)
     snapshot = existing.unionByName(accepted).unionByName(fresh)
     return snapshot, rejects
 

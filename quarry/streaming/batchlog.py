@@ -37,13 +37,16 @@ class BatchLog:
         df.write.parquet(f"{self.root}/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
     def read(self, schema: StructType | str) -> DataFrame:
-        """All committed rows, with the ``batch`` number they were written in."""
-        if not self._glob(f"{self.root}/batch=*/attempt=*/_SUCCESS"):
-            st = schema if isinstance(schema, StructType) else self.spark.createDataFrame([], schema).schema
-            return self.spark.createDataFrame([], st.add("batch", "long"))
-        df = self.spark.read.option("basePath", self.root).parquet(f"{self.root}/batch=*/attempt=*")
-        return df.drop("attempt").withColumn("batch", df["batch"].cast("long"))
+        """All committed rows, with the ``batch`` number they were written in. Only attempts
+        that finished (left ``_SUCCESS``) are read."""
+        st = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+        full = StructType(list(st.fields)).add("batch", "long").add("attempt", "string")
+        done = [p.rsplit("/", 1)[0] for p in self._glob(f"{self.root}/batch=*/attempt=*/_SUCCESS")]
+        if not done:
+            return self.spark.createDataFrame([], full).drop("attempt")
+        return self.spark.read.schema(full).option("basePath", self.root).parquet(*done).drop("attempt")
 
     def path_glob(self) -> str:
-        """Glob of the data files, for reading the log as a stream."""
+        """Glob of the data folders, for reading the log as a stream (a stream reader sees
+        files once the batch's write has moved them out of its temporary folder)."""
         return f"{self.root}/batch=*/attempt=*"

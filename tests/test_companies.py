@@ -54,3 +54,10 @@ def test_append_refuses_taken_ids_and_names_new_ones(spark):
     assert len(set(ids)) == 5 and None not in ids
     assert sorted(r["name"] for r in rows) == ["new1", "new2", "ok", "x", "y"]
     assert all(len(i) == 24 for i in ids if i not in ("a", "b", "c"))
+
+
+def test_append_refuses_ids_repeated_within_the_batch(spark):
+    docs = spark.createDataFrame([("a", "x")], "_id string, name string")
+    batch = spark.createDataFrame([("b", "one"), ("b", "two"), ("b", "one")], "_id string, name string")
+    rows = sorted((r["_id"], r["name"]) for r in companies.append_batch(spark, docs, batch).collect())
+    assert rows == [("a", "x"), ("b", "one")]

@@ -90,3 +90,14 @@ def test_candle_upsert_any_order_with_restart(spark):
         if i in (1, 4):
             deltas = scandles.upsert_candles(spark, landing, out, chk)
     assert_same(scandles.current_candles(deltas), duck(src), candles.CANDLE_INGEST_SQL)
+
+
+def test_batch_log_skips_committed_batches_and_reads_empty_ones(spark):
+    log = BatchLog(spark, tempfile.mkdtemp(prefix="batchlog-"))
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    log.write(df, 0)
+    log.write(df, 0)
+    log.write(df.limit(0), 1)
+    out = log.read("k int, v string")
+    assert sorted((r["k"], r["batch"]) for r in out.collect()) == [(1, 0), (2, 0)]
+    assert BatchLog(spark, tempfile.mkdtemp(prefix="batchlog-")).read("k int").count() == 0
