@@ -74,3 +74,47 @@ def test_histogram_matches_numpy(spark):
     assert got == list(want)
     one = histogram(spark.createDataFrame([(2.0,), (2.0,)], "v double"), "v", 10).collect()
     assert [(r["bin"], r["bin_lo"], r["bin_hi"], r["n"]) for r in one] == [(1, 2.0, 2.0, 2)]
+
+
+def test_edges_histogram_matches_numpy(spark):
+    from quarry.operators.profiling import edges_histogram
+
+    rng = np.random.default_rng(4)
+    a = rng.integers(-80, 1500, 500).astype(float)
+    b = rng.integers(-80, 1500, 500).astype(float)
+    df = spark.createDataFrame([(float(x), float(y)) for x, y in zip(a, b)] + [(None, 1440.0)], "a double, b double")
+    edges = [-60.0, 0.0, 15.0, 60.0, 180.0, 1440.0]
+    got = {(r["series"], r["bin"]): r["n"] for r in edges_histogram(df, ["a", "b"], edges).collect()}
+    for name, vals in (("a", a), ("b", np.append(b, 1440.0))):
+        inside = vals[(vals >= -60) & (vals <= 1440)]
+        want, _ = np.histogram(inside, bins=edges)
+        assert [got[(name, i)] for i in range(1, 6)] == list(want)
+
+
+def test_normalized_crosstab_matches_pandas(spark):
+    from quarry.operators.profiling import normalized_crosstab
+
+    rng = np.random.default_rng(8)
+    rows = [(int(y), str(s)) for y, s in zip(rng.integers(2020, 2024, 300), rng.choice(["p", "q", "r"], 300))]
+    rows += [(None, "p"), (2021, None)]
+    df = spark.createDataFrame(rows, "yr int, ch string")
+    got = {(r["yr"], r["ch"]): (r["n"], r["share"]) for r in normalized_crosstab(df, "yr", "ch", "ch").collect()}
+    pdf = pd.DataFrame(rows, columns=["yr", "ch"]).dropna()
+    counts = pd.crosstab(pdf["yr"], pdf["ch"])
+    shares = pd.crosstab(pdf["yr"], pdf["ch"], normalize="columns")
+    assert len(got) == counts.size
+    for y in counts.index:
+        for c in counts.columns:
+            n, share = got[(int(y), c)]
+            assert n == counts.loc[y, c] and share == pytest.approx(shares.loc[y, c])
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.integers(0, 9)), min_size=1, max_size=60), st.integers(1, 7))
+def test_carry_forward_matches_pandas_ffill(spark, values, bucket):
+    from quarry.operators.fill import carry_forward
+
+    df = spark.createDataFrame([("f", i, v) for i, v in enumerate(values, start=1)], "k string, pos int, v int")
+    got = [r["out"] for r in carry_forward(df, ["k"], "pos", "v", "out", bucket_size=bucket).orderBy("pos").collect()]
+    want = pd.Series(values, dtype="float").ffill().tolist()
+    assert [None if x is None else float(x) for x in got] == [None if pd.isna(x) else x for x in want]
