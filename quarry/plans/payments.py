@@ -27,8 +27,9 @@ from quarry.operators.features import (
 )
 from quarry.operators.metrics import binary_scores, confusion_cells
 from quarry.operators.ordering import top_rows
-from quarry.operators.profiling import pairwise_correlations
+from quarry.operators.profiling import describe, pairwise_correlations
 from quarry.operators.quantiles import approx_quantiles, exact_quantiles
+from quarry.operators.relational import numeric_columns
 from quarry.sources.tables import read_table
 
 V_COLS = [f"v{i}" for i in range(1, 29)]
@@ -368,3 +369,19 @@ def forest_tree_count_search(spark: SparkSession, data_dir: str, candidates=(10,
         train.unpersist()
     best = sorted(scores, key=lambda r: (-r[1], r[0]))[0][0]
     return spark.createDataFrame([(n, m, n == best) for n, m in scores], "num_trees int, mean_auc double, is_best boolean")
+
+
+def payment_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, min, quartiles and max of every numeric column of
+    the payments table except the id, the columns picked from the schema by type."""
+    p = _payments(spark, data_dir)
+    cols = [c for c in numeric_columns(p) if c != "payment_id"]
+    return describe(p, cols)
+
+
+PAYMENT_NUMERIC_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS std, "
+    f"CAST(min({c}) AS DOUBLE) AS min, quantile_cont({c}, 0.25) AS p25, quantile_cont({c}, 0.5) AS p50, "
+    f"quantile_cont({c}, 0.75) AS p75, CAST(max({c}) AS DOUBLE) AS max FROM card_payments"
+    for c in ["time_s", *V_COLS, "amount", "class"]
+)

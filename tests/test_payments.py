@@ -19,6 +19,7 @@ CASES = [
     (payments.rule_confusion_matrix, payments.RULE_CONFUSION_MATRIX_SQL),
     (payments.rule_binary_metrics, payments.RULE_BINARY_METRICS_SQL),
     (payments.slope_loss_grid, payments.SLOPE_LOSS_GRID_SQL),
+    (payments.payment_numeric_profile, payments.PAYMENT_NUMERIC_PROFILE_SQL),
 ]
 
 
