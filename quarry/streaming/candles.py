@@ -3,7 +3,8 @@
 Each micro-batch quarantines invalid rows and reduces its valid fetches to the latest per
 candle; those deltas are appended through an exactly-once batch log. Reading the table
 merges the deltas with the same latest-fetch rule (ties: the kline text that sorts
-last), so arrival order, batching and restarts cannot change the result.
+last), so arrival order, batching and restarts cannot change the result; ``compact``
+writes that merge as a snapshot.
 """
 
 from __future__ import annotations
@@ -48,8 +49,15 @@ def current_candles(deltas: BatchLog) -> DataFrame:
     return latest_per_key(d, CANDLE_KEY, ["fetched_at", "_kline_text"]).select(*CANDLE_COLUMNS)
 
 
+def compact(spark: SparkSession, deltas: BatchLog, out: str) -> DataFrame:
+    """Write the merged table (one row per candle) as a new snapshot folder and return it;
+    readers can use the snapshot instead of merging every delta."""
+    current_candles(deltas).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def candle_stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the raw candle fetches and return the upserted candle table."""
+    """Stream the raw candle fetches, upsert them, and return the compacted candle table."""
     base = fresh_dir(spark, "candle_stream_latest")
     deltas = upsert_candles(spark, data_dir, f"{base}/table", f"{base}/checkpoint", glob="candles.parquet")
-    return current_candles(deltas)
+    return compact(spark, deltas, f"{base}/snapshot")
