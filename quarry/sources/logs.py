@@ -81,7 +81,7 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     ``path`` (host folder / file name). Files are read whole, so line numbers are exact;
     each poller file covers one day, which bounds its size."""
     root = re.escape(path.rstrip("/").split("://")[-1] + "/")
-    raw = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(path)
+    raw = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
     body = F.regexp_replace(F.col("value"), r"\n$", "")
     return raw.select(
         F.regexp_replace(F.input_file_name(), r"^.*?" + root, "").alias("file"),
