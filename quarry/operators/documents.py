@@ -52,11 +52,6 @@ def last(arr: Column) -> Column:
     return F.get(arr, F.size(arr) - 1)
 
 
-def or_empty(arr: Column, element_type: str) -> Column:
-    """The array, or an empty array of ``element_type`` when null."""
-    return F.coalesce(arr, F.array().cast(f"array<{element_type}>"))
-
-
 def field_values(arr: Column, field: str, element_type: str = "string") -> Column:
     """The ``field`` of every element in order, nulls kept; empty for a null array."""
     return F.coalesce(F.transform(arr, lambda x: x[field]), F.array().cast(f"array<{element_type}>"))

@@ -22,7 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.cleaning import CHANNELS, clean_channel, parse_mixed_date
+from quarry.functions.cleaning import CHANNELS, clean_channel, parse_day_first_date, parse_mixed_date
 from quarry.operators.cleaning import (
     drop_null_columns as _drop_null_columns,
     flag_copies,
@@ -31,6 +31,7 @@ from quarry.operators.cleaning import (
     outside_count,
     row_null_distribution,
 )
+from quarry.operators.features import indicator_columns
 from quarry.operators.joins import broadcast_if_small
 from quarry.operators.profiling import box_stats, describe, histogram, normalized_crosstab
 from quarry.operators.quantiles import exact_quantiles
@@ -379,11 +380,8 @@ def _indicator_name(level: str) -> str:
 
 def store_type_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One 0/1 column per channel for every transaction row (all 0 for unknown channels)."""
-    ch = clean_channel(F.col("store_type"))
-    return _txns(spark, data_dir).select(
-        "transaction_id", "qty",
-        *[F.coalesce((ch == F.lit(lvl)).cast("int"), F.lit(0)).alias(_indicator_name(lvl)) for lvl in CHANNELS],
-    )
+    flags = indicator_columns(clean_channel(F.col("store_type")), CHANNELS, _indicator_name)
+    return _txns(spark, data_dir).select("transaction_id", "qty", *[c.alias(n) for n, c in flags.items()])
 
 
 STORE_TYPE_ONE_HOT_SQL = f"""
@@ -712,8 +710,7 @@ def shopper_fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     birth year by the lower median of the known birth years."""
     s = read_table(spark, data_dir, "shoppers")
     gender = F.upper(F.trim(F.col("gender")))
-    birth = F.year(F.try_to_date(F.col("dob"), "dd-MM-yyyy")).cast("int")
-    birth = F.when(F.col("dob").rlike(r"^\d{2}-\d{2}-\d{4}$"), birth)
+    birth = F.year(parse_day_first_date(F.col("dob"))).cast("int")
     g_mode = mode_value(s, gender)
     c_mode = mode_value(s, F.col("city_code"))
     med = exact_quantiles(s.select(birth.alias("b")), "b", {"m": 0.5}, interpolation="lower").first()

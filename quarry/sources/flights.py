@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.cleaning import null_if_blank
+
 N_FIELDS = 24
 
 # (position, name, type) of the fields kept from a flight line.
@@ -27,8 +29,7 @@ FLIGHT_COLUMNS = [
 
 
 def _field(parts: Column, pos: int, kind: str) -> Column:
-    raw = F.get(parts, pos)
-    present = F.when(~raw.isin("NA", ""), raw)
+    present = null_if_blank(F.get(parts, pos), ("NA", ""))
     return present if kind == "string" else present.try_cast(kind)
 
 

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from quarry.operators.latest import latest_per_key
 from quarry.plans.polls import LOG_LINES_SQL
@@ -95,10 +94,6 @@ def stream_sales_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_windows(updates)
 
 
-def reading_schema() -> StructType:
-    return StructType.fromDDL(READING_SCHEMA)
-
-
 # The final hourly result stated in DuckDB SQL over the raw log lines.
 STREAM_SALES_HOURLY_SQL = "WITH " + LOG_LINES_SQL + """
 SELECT date_trunc('hour', ts) AS window_start, product, CAST(sum(CAST(val AS INTEGER)) AS BIGINT) AS total_sales,

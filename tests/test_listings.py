@@ -48,3 +48,13 @@ def test_block_counts_match_markup(spark, small_dir, odd_dir, which):
 def test_plain_parser_helpers():
     recs = extract_records(BOREALIS, listings.SPECS["borealis"])
     assert len(recs) == 3 and recs[1]["rating_raw"] is None
+
+
+def test_attribute_fields_and_unclosed_items():
+    from quarry.sources.html import FieldSpec, RecordSpec
+
+    spec = RecordSpec(("li", "product"), [FieldSpec("link", [("a", None)], attr="href"), FieldSpec("t", [("h3", None)])])
+    recs = extract_records(BOREALIS, spec)
+    assert [r["link"] for r in recs] == [None, None, None]
+    html = '<ul><li class="product"><a href="/m/1"><h3>One</h3></a><li class="product"><a href="/m/2">Two</a></ul>'
+    assert [(r["link"], r["t"]) for r in extract_records(html, spec)] == [("/m/1", "One"), ("/m/2", None)]
