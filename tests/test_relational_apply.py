@@ -24,7 +24,7 @@ def test_column_and_row_helpers(spark):
 
 
 def test_set_operations_and_outer_join(spark):
-    # Two made-up people and car tables, as in a join tutorial.
+    # Two small made-up tables for the test, with keys missing on each side.
     people = spark.createDataFrame([(2, "x"), (3, "y"), (6, "z"), (1, "w"), (4, "v"), (5, "u")], "k int, p string")
     cars = spark.createDataFrame([(1, "c1"), (2, "c2"), (3, "c3"), (7, "c7"), (9, "c9"), (5, "c5")], "k int, c string")
     assert sorted(r["k"] for r in except_distinct(people.select("k"), cars.select("k")).collect()) == [4, 6]
