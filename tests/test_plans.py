@@ -50,3 +50,15 @@ def test_filters_reach_the_scan(spark, small_dir):
     assert "PushedFilters: [IsNotNull(cust_id), In(cust_id" in plan or "In(cust_id" in plan
     narrow = _plan(flights.origin_flight_counts(spark, small_dir))
     assert "ReadSchema: struct<line:string>" in narrow
+
+
+def test_clustered_layout_prunes_by_channel(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    table = retail.txn_clustered_write(spark, small_dir)
+    one = table.where((F.col("store_type_clean") == "MBR") & (F.col("cust_id") == 266666))
+    plan = _plan(one)
+    assert "PartitionFilters: [isnotnull(store_type_clean" in plan and "(store_type_clean" in plan and "= MBR)" in plan
+    assert "PushedFilters: [IsNotNull(cust_id), EqualTo(cust_id,266666)]" in plan
+    files = {r[0] for r in one.select(F.input_file_name()).distinct().collect()}
+    assert all("store_type_clean=MBR" in f for f in files)
