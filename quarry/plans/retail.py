@@ -35,6 +35,7 @@ from quarry.operators.features import indicator_columns
 from quarry.operators.joins import broadcast_if_small
 from quarry.operators.profiling import box_stats, describe, histogram, normalized_crosstab
 from quarry.operators.quantiles import exact_quantiles
+from quarry.operators.relational import except_distinct
 from quarry.sources.delimited import read_padded_csv, write_padded_csv
 from quarry.sources.tables import read_table, read_table_with_row_id
 from quarry.workspace import fresh_dir
@@ -815,3 +816,31 @@ r AS (SELECT transaction_id, max(day) AS return_date, CAST(-sum(qty) AS BIGINT)
 SELECT s.transaction_id, sale_date, return_date, CAST(return_date - sale_date AS INTEGER) AS days_between, qty_sold, qty_returned
 FROM s JOIN r ON s.transaction_id = r.transaction_id
 """
+
+
+def customer_id_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile customer ids between the transactions and the shopper master with set
+    operations: ids only in the transactions (EXCEPT), only in the master (EXCEPT the
+    other way), and in both (INTERSECT); together they are the distinct union of both id
+    sets. Each set operation is a distinct aggregation, so a heavy customer is one row."""
+    txn_ids = _txns(spark, data_dir).select(F.col("cust_id").alias("customer_id"))
+    master_ids = read_table(spark, data_dir, "shoppers").select("customer_id")
+    parts = [
+        ("only_in_txns", except_distinct(txn_ids, master_ids)),
+        ("only_in_master", except_distinct(master_ids, txn_ids)),
+        ("in_both", txn_ids.intersect(master_ids)),
+    ]
+    out = None
+    for name, ids in parts:
+        d = ids.select(F.lit(name).alias("id_set"), "customer_id")
+        out = d if out is None else out.unionByName(d)
+    return out
+
+
+CUSTOMER_ID_RECONCILIATION_SQL = """
+SELECT 'only_in_txns' AS id_set, customer_id FROM (SELECT cust_id AS customer_id FROM retail_txns EXCEPT SELECT customer_id FROM shoppers)
+UNION ALL
+SELECT 'only_in_master', customer_id FROM (SELECT customer_id FROM shoppers EXCEPT SELECT cust_id FROM retail_txns)
+UNION ALL
+SELECT 'in_both', customer_id FROM (SELECT cust_id AS customer_id FROM retail_txns INTERSECT SELECT customer_id FROM shoppers)
+"""

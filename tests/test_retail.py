@@ -60,3 +60,4 @@ def test_added_sql_and_outer_join(spark, small_dir, odd_dir, which):
 def test_return_lag_self_join(spark, small_dir, odd_dir, which):
     d = small_dir if which == "small" else odd_dir
     assert_same(retail.txn_return_lag(spark, d), duck(d), retail.TXN_RETURN_LAG_SQL)
+    assert_same(retail.customer_id_reconciliation(spark, d), duck(d), retail.CUSTOMER_ID_RECONCILIATION_SQL)
