@@ -26,9 +26,15 @@ LINE_SCHEMA = "file string, line_no int, line string"
 HOURLY_SCHEMA = "window_start timestamp, product string, total_sales bigint, n_readings bigint, n_hosts bigint"
 
 
-def ingest_poll_logs(spark: SparkSession, landing: str, out: str, checkpoint: str, glob: str | None = None,
-                     files_per_batch: int = 1) -> BatchLog:
-    """Run the ingestion stream until every landed file is processed; return the readings log."""
+def start_poll_ingestion(spark: SparkSession, landing: str, out: str, checkpoint: str, glob: str | None = None,
+                         files_per_batch: int = 1, every: str | None = "1 minute"):
+    """Start the ingestion stream and return the running ``StreamingQuery``.
+
+    With ``every`` the stream polls the landing folder on that processing-time trigger
+    (as a minute-by-minute poller would be collected); with ``every=None`` it processes
+    what has landed and stops. Readings and quarantined lines go to ``out/readings`` and
+    ``out/quarantine``; progress is kept in ``checkpoint``, so a restart resumes there.
+    """
     readings, quarantine = BatchLog(spark, f"{out}/readings"), BatchLog(spark, f"{out}/quarantine")
     reader = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
     if glob:
@@ -39,10 +45,16 @@ def ingest_poll_logs(spark: SparkSession, landing: str, out: str, checkpoint: st
         quarantine.write(bad, batch_id)
         readings.write(good, batch_id)
 
-    q = (reader.parquet(landing).writeStream.foreachBatch(each_batch)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
-    return readings
+    writer = reader.parquet(landing).writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def ingest_poll_logs(spark: SparkSession, landing: str, out: str, checkpoint: str, glob: str | None = None,
+                     files_per_batch: int = 1) -> BatchLog:
+    """Run the ingestion stream until every landed file is processed; return the readings log."""
+    start_poll_ingestion(spark, landing, out, checkpoint, glob, files_per_batch, every=None).awaitTermination()
+    return BatchLog(spark, f"{out}/readings")
 
 
 def stream_poll_append(spark: SparkSession, data_dir: str) -> DataFrame:

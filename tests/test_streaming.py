@@ -101,3 +101,23 @@ def test_batch_log_skips_committed_batches_and_reads_empty_ones(spark):
     out = log.read("k int, v string")
     assert sorted((r["k"], r["batch"]) for r in out.collect()) == [(1, 0), (2, 0)]
     assert BatchLog(spark, tempfile.mkdtemp(prefix="batchlog-")).read("k int").count() == 0
+
+
+def test_continuous_ingestion_picks_up_new_files(spark, small_dir):
+    work = tempfile.mkdtemp(prefix="poll-live-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    lines = spark.read.parquet(f"{small_dir}/poll_log.parquet")
+    lines.coalesce(1).write.parquet(os.path.join(work, "staged"))
+    q = spolls.start_poll_ingestion(spark, landing, os.path.join(work, "out"), os.path.join(work, "chk"), every="1 second")
+    try:
+        q.processAllAvailable()
+        staged = os.path.join(work, "staged")
+        for f in os.listdir(staged):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(staged, f), os.path.join(landing, f))
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    got = BatchLog(spark, os.path.join(work, "out", "readings")).read(spolls.READING_SCHEMA)
+    assert_same(got.select("host", "file", "line_no", "ts", "product", "sales"), duck(small_dir), polls.BLOCK_LOG_SCAN_SQL)
