@@ -93,6 +93,31 @@ def mode_value(df: DataFrame, column: Column | str):
     return row[0]["_v"] if row else None
 
 
+def mode_values(df: DataFrame, columns: dict[str, Column]) -> dict:
+    """The mode of several columns at once (smallest value on a tie), in one job.
+
+    Each column is unpivoted beside its name as JSON text, counted per (name, value)
+    with partial aggregation, and each name's winner is the minimum of
+    (-count, value): one more aggregation, never a sort of all values. Only one value
+    per name reaches the driver, in its column's type.
+    """
+    names = list(columns)
+    types = [df.select(columns[k].alias("v")).schema["v"].dataType.simpleString() for k in names]
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(k).alias("_k"), F.to_json(F.struct(columns[k].alias("v"))).alias("_j"),
+                 columns[k].isNotNull().alias("_ok"))
+        for k in names
+    ])).alias("_r")).select("_r.*").where("_ok")
+    counts = long.groupBy("_k", "_j").agg(F.count(F.lit(1)).alias("_n"))
+    best = counts.agg(*[
+        F.min(F.when(F.col("_k") == k, F.struct(
+            (-F.col("_n")).alias("n"), F.from_json("_j", f"v {t}")["v"].alias("v")
+        ))).alias(f"_m{i}")
+        for i, (k, t) in enumerate(zip(names, types))
+    ]).first()
+    return {k: (best[f"_m{i}"]["v"] if best[f"_m{i}"] is not None else None) for i, k in enumerate(names)}
+
+
 def drop_null_columns(df: DataFrame, how: str = "any") -> DataFrame:
     """Drop columns that are partly (``any``) or wholly (``all``) null.
 

@@ -26,7 +26,7 @@ from quarry.functions.cleaning import CHANNELS, clean_channel, parse_day_first_d
 from quarry.operators.cleaning import (
     drop_null_columns as _drop_null_columns,
     flag_copies,
-    mode_value,
+    mode_values,
     null_profile,
     outside_count,
     row_null_distribution,
@@ -712,8 +712,8 @@ def shopper_fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     s = read_table(spark, data_dir, "shoppers")
     gender = F.upper(F.trim(F.col("gender")))
     birth = F.year(parse_day_first_date(F.col("dob"))).cast("int")
-    g_mode = mode_value(s, gender)
-    c_mode = mode_value(s, F.col("city_code"))
+    modes = mode_values(s, {"gender": gender, "city_code": F.col("city_code")})
+    g_mode, c_mode = modes["gender"], modes["city_code"]
     med = exact_quantiles(s.select(birth.alias("b")), "b", {"m": 0.5}, interpolation="lower").first()
     b_med = int(med["m"]) if med and med["m"] is not None else None
     return s.select(

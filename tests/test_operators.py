@@ -118,3 +118,12 @@ def test_carry_forward_matches_pandas_ffill(spark, values, bucket):
     got = [r["out"] for r in carry_forward(df, ["k"], "pos", "v", "out", bucket_size=bucket).orderBy("pos").collect()]
     want = pd.Series(values, dtype="float").ffill().tolist()
     assert [None if x is None else float(x) for x in got] == [None if pd.isna(x) else x for x in want]
+
+
+def test_mode_values_in_one_pass(spark):
+    from quarry.operators.cleaning import mode_value, mode_values
+
+    df = spark.createDataFrame([("b", 3), ("a", 3), ("b", 1), ("a", 1), (None, 2), ("c", None)], "s string, n int")
+    got = mode_values(df, {"s": F.col("s"), "n": F.col("n"), "empty": F.lit(None).cast("int")})
+    assert got == {"s": "a", "n": 1, "empty": None}
+    assert mode_value(df, "s") == "a"
