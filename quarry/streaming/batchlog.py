@@ -1,52 +1,62 @@
 """An append-only table of micro-batch outputs that makes ``foreachBatch`` exactly-once.
 
 Structured Streaming replays a micro-batch after a failure with the same input. Each
-batch is written to ``<root>/batch=<id>/attempt=<uuid>``; a replayed batch whose earlier
-attempt committed (left ``_SUCCESS``) is skipped, and an attempt that crashed mid-write
-left only hidden temporary files, which readers ignore. Nothing is ever overwritten or
-deleted, so restarts neither lose nor repeat rows.
+batch's rows are written to ``<root>/data/batch=<id>/attempt=<uuid>``, and only after that
+write succeeds is a one-row marker ``(batch, attempt)`` written to ``<root>/commits``. A
+replayed batch that already has a marker is skipped; an attempt that crashed before its
+marker is never read. Nothing is overwritten or deleted, so restarts neither lose nor
+repeat rows.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+COMMIT_SCHEMA = "batch long, attempt string"
+
 
 class BatchLog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _glob(self, pattern: str) -> list[str]:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(pattern)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        found = fs.globStatus(path)
-        return [] if found is None else [str(s.getPath().toString()) for s in found]
+    def _commits(self) -> list[tuple[int, str]]:
+        try:
+            rows = (self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", True)
+                    .parquet(f"{self.root}/commits").collect())
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+            return []  # nothing committed yet: the folder does not exist
+        return [(r["batch"], r["attempt"]) for r in rows]
 
     def committed(self, batch_id: int) -> bool:
-        return bool(self._glob(f"{self.root}/batch={batch_id}/attempt=*/_SUCCESS"))
+        return any(b == batch_id for b, _ in self._commits())
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Write one batch's rows unless that batch is already committed."""
         if self.committed(batch_id):
             return
-        df.write.parquet(f"{self.root}/batch={batch_id}/attempt={uuid.uuid4().hex}")
+        attempt = uuid.uuid4().hex
+        df.write.parquet(f"{self.root}/data/batch={batch_id}/attempt={attempt}")
+        self.spark.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA).write.parquet(
+            f"{self.root}/commits/{batch_id}-{attempt}"
+        )
 
     def read(self, schema: StructType | str) -> DataFrame:
-        """All committed rows, with the ``batch`` number they were written in. Only attempts
-        that finished (left ``_SUCCESS``) are read."""
+        """All committed rows, with the ``batch`` number they were written in."""
         st = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
         full = StructType(list(st.fields)).add("batch", "long").add("attempt", "string")
-        done = [p.rsplit("/", 1)[0] for p in self._glob(f"{self.root}/batch=*/attempt=*/_SUCCESS")]
+        done = [f"{self.root}/data/batch={b}/attempt={a}" for b, a in sorted(set(self._commits()))]
         if not done:
             return self.spark.createDataFrame([], full).drop("attempt")
-        return self.spark.read.schema(full).option("basePath", self.root).parquet(*done).drop("attempt")
+        return self.spark.read.schema(full).option("basePath", f"{self.root}/data").parquet(*done).drop("attempt")
 
     def path_glob(self) -> str:
         """Glob of the data folders, for reading the log as a stream (a stream reader sees
         files once the batch's write has moved them out of its temporary folder)."""
-        return f"{self.root}/batch=*/attempt=*"
+        return f"{self.root}/data/batch=*/attempt=*"
