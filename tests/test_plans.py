@@ -1,7 +1,9 @@
 """Physical-plan checks over every batch job: no cross joins, no row-at-a-time Python,
 and Arrow-batched Python only in the jobs that need it."""
 
+import contextlib
 import inspect
+import io
 
 import pytest
 
@@ -33,7 +35,10 @@ JOBS = sorted(_jobs())
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="extended")
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("name,fn", JOBS, ids=[n for n, _ in JOBS])
