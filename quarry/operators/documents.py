@@ -120,8 +120,12 @@ def append_documents(
     new = new.withColumn("_doc", F.to_json(F.struct(*[F.col(c) for c in batch.columns])))
     firsts = new.groupBy(id_col).agg(F.min("_doc").alias("_first"))
     tagged = new.join(firsts, id_col)
-    accepted = tagged.where(F.col("_doc") == F.col("_first")).dropDuplicates([id_col]).select(*batch.columns)
-    repeated = tagged.where(F.col("_doc") != F.col("_first")).select(*batch.columns).withColumn(
+    same = tagged.where(F.col("_doc") == F.col("_first"))
+    accepted = same.dropDuplicates([id_col]).select(*batch.columns)
+    # Exact copies of an accepted document are refused as often as they occur.
+    more = same.groupBy(id_col).agg(F.count(F.lit(1)).cast("int").alias("_n")).where("_n > 1")
+    copies = accepted.join(more, id_col).withColumn("_copy", F.explode(F.sequence(F.lit(2), "_n"))).select(*batch.columns)
+    repeated = tagged.where(F.col("_doc") != F.col("_first")).select(*batch.columns).unionByName(copies).withColumn(
         "reject_reason", F.lit("id repeated in batch")
     )
     rejects = exists.unionByName(repeated)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.workspace import shared_root
+
 
 def global_positions(df: DataFrame, order_by: list[Column], position: str = "position",
                      num_partitions: int | None = None) -> DataFrame:
@@ -14,8 +16,10 @@ def global_positions(df: DataFrame, order_by: list[Column], position: str = "pos
     Here rows are range-partitioned on the ordering and sorted inside each partition; a
     row's position is the number of rows in earlier partitions (a table with one row per
     partition) plus its index inside its own partition. ``order_by`` must be a total order
-    (end it with a unique key) for positions to be reproducible. Both uses of the sorted
-    rows read the same range exchange, which Spark reuses within the query.
+    (end it with a unique key) for positions to be reproducible. The sorted rows are
+    checkpointed once and both steps read them: range bounds are sampled, so computing the
+    partitions a second time could cut them elsewhere. For wide tables, rank the keys alone
+    and join the rows back.
     """
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -24,6 +28,8 @@ def global_positions(df: DataFrame, order_by: list[Column], position: str = "pos
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
+    shared_root(spark)
+    ranged = ranged.checkpoint()
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     # One row per partition: bounded by the partition count, so broadcasting it is safe.
     offsets = sizes.select(

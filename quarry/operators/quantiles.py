@@ -4,17 +4,14 @@ Spark's exact ``percentile``/``median`` aggregates keep every distinct value of
 one hash map inside one task, so a group holding a third of a large table does not fit.
 ``exact_quantiles`` finds order statistics by rank instead:
 
-1. Repeated values are pre-aggregated to ``(group, value, count)`` (partial aggregation, so a
-   hot value collapses before the shuffle).
-2. Those rows are range-partitioned on ``(group, value)``; every partition holds a
-   contiguous slice of each group's sorted values, so a hot group is spread over many
-   partitions.
-3. Per partition and group only the row count reaches a small table; running sums over it
-   give each slice's first global rank and the group's size.
-4. The wanted ranks follow from the group size; each is kept on the one slice that
-   contains it and resolved there by a running sum over that slice alone.
-
-Nothing is collected to the driver and no task sees more than one range slice.
+1. One pass takes approximate quantiles per group as bounds that cut its values into slices.
+   They are checkpointed, so every later step cuts at the same values.
+2. Slices are counted with partial aggregation; running sums over these few rows give each
+   slice's first rank and the group's size, and with it the slices that hold a wanted rank.
+3. Only the values of those slices are shuffled, one row per distinct value, and the rank is
+   resolved by a running sum inside the slice.
+
+Nothing is collected to the driver, and no task sees more than a slice of a group.
 ``approx_quantiles`` is the cheaper single-pass alternative for large data.
 """
 
@@ -23,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.workspace import shared_root
+
 
 def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -34,85 +33,48 @@ def exact_quantiles(
     probs: dict[str, float],
     group_cols: list[str] | tuple[str, ...] = (),
     interpolation: str = "linear",
-    num_partitions: int | None = None,
+    num_slices: int = 100,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group, over its non-null values.
 
     ``probs`` maps an output column name to a probability in [0, 1]. With ``linear``
     interpolation the p-quantile sits at position p * (n - 1) of the n sorted values,
     interpolated between neighbours; ``lower`` takes the value at floor(p * (n - 1)).
-    Returns one row per group with at least one value: the group columns, ``n`` and one
-    column per name in ``probs``.
+    Returns one row per group with at least one value, a group of nulls included: the group
+    columns, ``n`` and one column per name in ``probs``. ``num_slices`` is the number of slices
+    each group is cut into.
     """
     if interpolation not in ("linear", "lower"):
         raise ValueError("interpolation must be 'linear' or 'lower'")
-    spark = df.sparkSession
-    g = list(group_cols)
-    whole = not g
-    if whole:  # the whole table is one group
-        df, g = df.withColumn("_all", F.lit(0)), ["_all"]
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    vals = df.select(*g, _as_col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    counted = vals.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_cnt"))
-    ranged = counted.repartitionByRange(parts, *g, "_v").withColumn(
-        "_pid", F.spark_partition_id()
-    )
-
-    # Rows of each partition and group, and where each slice starts in its group's order.
-    slices = ranged.groupBy("_pid", *g).agg(F.sum("_cnt").alias("_slice_n"))
-    by_group = Window.partitionBy(*g).orderBy("_pid")
-    by_group_all = Window.partitionBy(*g)
-    slices = slices.select(
-        "_pid",
-        *g,
-        (F.sum("_slice_n").over(by_group) - F.col("_slice_n")).alias("_slice_start"),
-        "_slice_n",
-        F.sum("_slice_n").over(by_group_all).alias("n"),
-    )
-
-    # The wanted ranks (0-based) follow from each group's size, which every slice row
-    # carries; each rank is kept on the one slice whose range contains it.
-    names = list(probs)
+    # Groups are compared as structs, in which nulls equal each other.
+    group = F.struct(*group_cols) if group_cols else F.struct(F.lit(0))
+    vals = df.select(group.alias("_g"), _as_col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    shared_root(df.sparkSession)
+    cuts = vals.groupBy("_g").agg(
+        F.percentile_approx("_v", [i / num_slices for i in range(1, num_slices)] or [0.5]).alias("_cuts")).checkpoint()
+    sliced = vals.join(cuts, "_g").select("_g", "_v", F.size(F.filter("_cuts", lambda c: c < F.col("_v"))).alias("_slice"))
+
+    along = Window.partitionBy("_g").orderBy("_slice")
+    slices = sliced.groupBy("_g", "_slice").agg(F.count(F.lit(1)).alias("_slice_n")).select(
+        "_g", "_slice", "_slice_n", (F.sum("_slice_n").over(along) - F.col("_slice_n")).alias("_start"),
+        F.sum("_slice_n").over(Window.partitionBy("_g")).alias("n"))
     wanted = []
-    for k, p in probs.items():
-        pos = F.lit(float(p)) * (F.col("n") - 1)
-        ranks = [F.floor(pos), F.ceil(pos)] if interpolation == "linear" else [F.floor(pos)]
-        wanted += [F.struct(F.lit(k).alias("_q"), pos.alias("_pos"), r.cast("long").alias("_rank")) for r in ranks]
-    located = slices.select("_pid", *g, "n", "_slice_start", "_slice_n", F.explode(F.array(*wanted)).alias("_t")).select(
-        "_pid", *g, "n", "_slice_start", "_slice_n", "_t._q", "_t._pos", "_t._rank"
-    ).where(
-        (F.col("_rank") >= F.col("_slice_start"))
-        & (F.col("_rank") < F.col("_slice_start") + F.col("_slice_n"))
-    ).drop("_slice_n").dropDuplicates(["_pid", *g, "_q", "_rank"])
-
-    # Inside the slice, the value whose cumulative count range covers the rank.
-    in_slice = Window.partitionBy("_pid", *g).orderBy("_v").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    cum = ranged.select(
-        "_pid", *g, "_v", "_cnt", F.sum("_cnt").over(in_slice).alias("_cum")
-    )
-    hit = cum.join(located, on=["_pid", *g], how="inner").where(
-        (F.col("_rank") >= F.col("_slice_start") + F.col("_cum") - F.col("_cnt"))
-        & (F.col("_rank") < F.col("_slice_start") + F.col("_cum"))
-    )
-    per_q = hit.groupBy(*g, "n", "_q", "_pos").agg(
-        F.min_by("_v", "_rank").alias("_lo"), F.max_by("_v", "_rank").alias("_hi")
-    )
-    frac = F.col("_pos") - F.floor("_pos")
-    per_q = per_q.select(
-        *g,
-        "n",
-        "_q",
-        (F.col("_lo") + frac * (F.col("_hi") - F.col("_lo"))).alias("_val")
-        if interpolation == "linear"
-        else F.col("_lo").alias("_val"),
-    )
-    out = per_q.groupBy(*g, "n").agg(
-        *[F.max(F.when(F.col("_q") == k, F.col("_val"))).alias(k) for k in names]
-    )
-    return out.drop("_all") if whole else out
+    for name, p in probs.items():
+        at = F.lit(float(p)) * (F.col("n") - 1)
+        ranks = [F.floor(at), F.ceil(at)] if interpolation == "linear" else [F.floor(at)]
+        wanted.append(F.struct(F.lit(name).alias("name"), at.alias("at"), F.array_distinct(F.array(*ranks)).alias("ranks")))
+    located = slices.withColumn("_w", F.explode(F.array(*wanted))).withColumn("_rank", F.explode("_w.ranks")).where(
+        "_rank >= _start and _rank < _start + _slice_n")
+
+    needed = sliced.join(located.select("_g", "_slice").distinct(), ["_g", "_slice"], "left_semi")
+    inside = Window.partitionBy("_g", "_slice").orderBy("_v")
+    ranked = needed.groupBy("_g", "_slice", "_v").agg(F.count(F.lit(1)).alias("_n")).withColumn("_through", F.sum("_n").over(inside))
+    hit = ranked.join(located, ["_g", "_slice"]).where("_rank >= _start + _through - _n and _rank < _start + _through")
+    ends = hit.groupBy("_g", "n", "_w.name", "_w.at").agg(F.min("_v").alias("lo"), F.max("_v").alias("hi"))
+    found = F.col("lo") + (F.col("at") - F.floor("at")) * (F.col("hi") - F.col("lo")) if interpolation == "linear" else F.col("lo")
+    out = ends.withColumn("_val", found).groupBy("_g", "n").agg(
+        *(F.max(F.when(F.col("name") == name, F.col("_val"))).alias(name) for name in probs))
+    return out.select(*(F.col(f"_g.{c}").alias(c) for c in group_cols), "n", *probs)
 
 
 def approx_quantiles(

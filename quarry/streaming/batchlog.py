@@ -24,18 +24,17 @@ class BatchLog:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _commits(self) -> list[tuple[int, str]]:
+    def _commits(self, batch: str = "") -> DataFrame | None:
+        """The commit markers, or one batch's; None while there are none."""
         try:
-            rows = (self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", True)
-                    .parquet(f"{self.root}/commits").collect())
+            return self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", True).parquet(f"{self.root}/commits{batch}")
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" not in str(exc):
                 raise
-            return []  # nothing committed yet: the folder does not exist
-        return [(r["batch"], r["attempt"]) for r in rows]
+            return None
 
     def committed(self, batch_id: int) -> bool:
-        return any(b == batch_id for b, _ in self._commits())
+        return self._commits(f"/{batch_id}") is not None
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Write one batch's rows unless that batch is already committed."""
@@ -44,19 +43,16 @@ class BatchLog:
         attempt = uuid.uuid4().hex
         df.write.parquet(f"{self.root}/data/batch={batch_id}/attempt={attempt}")
         self.spark.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA).write.parquet(
-            f"{self.root}/commits/{batch_id}-{attempt}"
+            f"{self.root}/commits/{batch_id}/{attempt}"
         )
 
     def read(self, schema: StructType | str) -> DataFrame:
         """All committed rows, with the ``batch`` number they were written in."""
         st = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
         full = StructType(list(st.fields)).add("batch", "long").add("attempt", "string")
-        done = [f"{self.root}/data/batch={b}/attempt={a}" for b, a in sorted(set(self._commits()))]
-        if not done:
+        commits = self._commits()
+        if commits is None:
             return self.spark.createDataFrame([], full).drop("attempt")
-        return self.spark.read.schema(full).option("basePath", f"{self.root}/data").parquet(*done).drop("attempt")
-
-    def path_glob(self) -> str:
-        """Glob of the data folders, for reading the log as a stream (a stream reader sees
-        files once the batch's write has moved them out of its temporary folder)."""
-        return f"{self.root}/data/batch=*/attempt=*"
+        # Folders of attempts without a marker are pruned by this join on the partition columns.
+        data = self.spark.read.schema(full).option("basePath", f"{self.root}/data").parquet(f"{self.root}/data")
+        return data.join(commits, ["batch", "attempt"], "left_semi").select(*st.names, "batch")

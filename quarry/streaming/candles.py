@@ -13,18 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators.latest import latest_per_key
 from quarry.sources.candles import CANDLE_COLUMNS, CANDLE_KEY, split_candles, typed_fetches
+from quarry.sources.tables import stream_path
 from quarry.streaming.batchlog import BatchLog
 from quarry.workspace import fresh_dir
 
 RAW_SCHEMA = "symbol string, interval string, fetched_at timestamp, kline array<string>"
 
 
-def upsert_candles(spark: SparkSession, landing: str, out: str, checkpoint: str, glob: str | None = None,
+def upsert_candles(spark: SparkSession, landing: str, out: str, checkpoint: str,
                    files_per_batch: int = 1) -> BatchLog:
     deltas, quarantine = BatchLog(spark, f"{out}/deltas"), BatchLog(spark, f"{out}/quarantine")
     reader = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         valid, bad = split_candles(batch)
@@ -59,5 +58,5 @@ def compact(spark: SparkSession, deltas: BatchLog, out: str) -> DataFrame:
 def candle_stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw candle fetches, upsert them, and return the compacted candle table."""
     base = fresh_dir(spark, "candle_stream_latest")
-    deltas = upsert_candles(spark, data_dir, f"{base}/table", f"{base}/checkpoint", glob="candles.parquet")
+    deltas = upsert_candles(spark, stream_path(data_dir, "candles"), f"{base}/table", f"{base}/checkpoint")
     return compact(spark, deltas, f"{base}/snapshot")

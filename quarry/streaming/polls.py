@@ -1,13 +1,13 @@
 """Streaming ingestion of poller logs and hourly sales over the readings.
 
-``ingest_poll_logs`` reads landed files of log lines as a stream. Each landed file holds
-whole log files (a poller ships a finished day file), so every micro-batch parses its
-blocks on its own; readings and quarantined lines are appended through exactly-once
-batch logs, with progress in the stream checkpoint.
-
-``hourly_sales`` reads the readings table as a second stream, assigns each reading to its
-UTC hour by event time, and keeps running totals in Spark's state store under a
-watermark; updated windows are upserted (latest version per window wins on read).
+``ingest_poll_logs`` reads landed files of log lines as a stream and appends the lines to an
+exactly-once batch log, with progress in the stream checkpoint. A block may be cut between
+files or batches, so lines get their block's time when the log is read, over all committed
+lines (``poll_readings``).
+
+``hourly_sales`` reads readings as a second stream and appends each batch's sums per UTC hour of
+event time. The final totals add these up (``hourly_totals``), so a reading counts once however
+late it comes. The stream's watermark only reports how far event time has got.
 """
 
 from __future__ import annotations
@@ -15,95 +15,78 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.latest import latest_per_key
 from quarry.plans.polls import LOG_LINES_SQL
-from quarry.sources.logs import READING_COLUMNS, parse_poll_log
+from quarry.sources.logs import parse_poll_log
+from quarry.sources.tables import stream_path
 from quarry.streaming.batchlog import BatchLog
 from quarry.workspace import fresh_dir
 
 READING_SCHEMA = "host string, file string, line_no int, ts timestamp, product string, sales int"
 LINE_SCHEMA = "file string, line_no int, line string"
-HOURLY_SCHEMA = "window_start timestamp, product string, total_sales bigint, n_readings bigint, n_hosts bigint"
+HOURLY_SCHEMA = "window_start timestamp, product string, host string, sales bigint, readings bigint"
 
 
-def start_poll_ingestion(spark: SparkSession, landing: str, out: str, checkpoint: str, glob: str | None = None,
-                         files_per_batch: int = 1, every: str | None = "1 minute"):
+def start_poll_ingestion(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int = 1,
+                         every: str | None = "1 minute"):
     """Start the ingestion stream and return the running ``StreamingQuery``.
 
     With ``every`` the stream polls the landing folder on that processing-time trigger
     (as a minute-by-minute poller would be collected); with ``every=None`` it processes
-    what has landed and stops. Readings and quarantined lines go to ``out/readings`` and
-    ``out/quarantine``; progress is kept in ``checkpoint``, so a restart resumes there.
+    what has landed and stops. Lines go to the batch log ``out``; progress is kept in
+    ``checkpoint``, so a restart resumes there. ``landing`` is a folder or one file.
     """
-    readings, quarantine = BatchLog(spark, f"{out}/readings"), BatchLog(spark, f"{out}/quarantine")
-    reader = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
+    lines = BatchLog(spark, out)
+    stream = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    writer = stream.writeStream.foreachBatch(lines.write).option("checkpointLocation", checkpoint)
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        good, bad = parse_poll_log(batch)
-        quarantine.write(bad, batch_id)
-        readings.write(good, batch_id)
 
-    writer = reader.parquet(landing).writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.start()
+def ingest_poll_logs(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int = 1) -> BatchLog:
+    """Run the ingestion stream until every landed file is processed; return the log of lines."""
+    start_poll_ingestion(spark, landing, out, checkpoint, files_per_batch, every=None).awaitTermination()
+    return BatchLog(spark, out)
 
 
-def ingest_poll_logs(spark: SparkSession, landing: str, out: str, checkpoint: str, glob: str | None = None,
-                     files_per_batch: int = 1) -> BatchLog:
-    """Run the ingestion stream until every landed file is processed; return the readings log."""
-    start_poll_ingestion(spark, landing, out, checkpoint, glob, files_per_batch, every=None).awaitTermination()
-    return BatchLog(spark, f"{out}/readings")
+def poll_readings(lines: BatchLog) -> tuple[DataFrame, DataFrame]:
+    """The readings and the quarantined lines among all committed lines."""
+    return parse_poll_log(lines.read(LINE_SCHEMA).drop("batch"))
 
 
 def stream_poll_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incrementally ingest the poller log table as a stream; returns the readings table."""
     base = fresh_dir(spark, "stream_poll_append")
-    log = ingest_poll_logs(spark, data_dir, f"{base}/out", f"{base}/checkpoint", glob="poll_log.parquet")
-    return log.read(READING_SCHEMA).select(*READING_COLUMNS)
-
+    lines = ingest_poll_logs(spark, stream_path(data_dir, "poll_log"), f"{base}/lines", f"{base}/checkpoint")
+    return poll_readings(lines)[0]
 
-def hourly_sales(spark: SparkSession, readings_glob: str, out: str, checkpoint: str, late_by: str = "6 hours") -> BatchLog:
-    """Windowed hourly totals per product over a stream of readings files.
 
-    Readings later than ``late_by`` behind the latest event time seen are dropped by the
-    watermark, so set it above the lateness the pollers can show.
-    """
+def hourly_sales(spark: SparkSession, readings: str, out: str, checkpoint: str, late_by: str = "6 hours",
+                 files_per_batch: int = 100) -> BatchLog:
+    """Sum each batch of a stream of readings files per UTC hour, product and host."""
     updates = BatchLog(spark, out)
-    stream = spark.readStream.schema(READING_SCHEMA).parquet(readings_glob)
-    agg = (
-        stream.withWatermark("ts", late_by)
-        .groupBy(F.window("ts", "1 hour").alias("w"), "product")
-        .agg(F.sum("sales").alias("total_sales"), F.count(F.lit(1)).alias("n_readings"),
-             F.collect_set("host").alias("hosts"))
-        .select(F.col("w.start").alias("window_start"), "product", F.col("total_sales").cast("long"),
-                "n_readings", F.size("hosts").cast("long").alias("n_hosts"))
-    )
+    stream = spark.readStream.schema(READING_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(readings)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        updates.write(batch, batch_id)
+        sums = batch.groupBy(F.window("ts", "1 hour").alias("w"), "product", "host").agg(
+            F.sum("sales").cast("long").alias("sales"), F.count(F.lit(1)).alias("readings"))
+        updates.write(sums.select(F.col("w.start").alias("window_start"), "product", "host", "sales", "readings"), batch_id)
 
-    q = (agg.writeStream.outputMode("update").foreachBatch(each_batch)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+    (stream.withWatermark("ts", late_by).writeStream.foreachBatch(each_batch)
+     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
     return updates
 
 
-def latest_windows(updates: BatchLog) -> DataFrame:
-    """The final value of every window: its version from the latest batch."""
-    d = updates.read(HOURLY_SCHEMA)
-    return latest_per_key(d, ["window_start", "product"], ["batch"]).select(
-        "window_start", "product", "total_sales", "n_readings", "n_hosts"
-    )
+def hourly_totals(updates: BatchLog) -> DataFrame:
+    """Every window's totals over all batches."""
+    return updates.read(HOURLY_SCHEMA).groupBy("window_start", "product").agg(
+        F.sum("sales").alias("total_sales"), F.sum("readings").alias("n_readings"), F.countDistinct("host").alias("n_hosts"))
 
 
 def stream_sales_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the poller log as a stream, then total sales per product and UTC hour."""
     base = fresh_dir(spark, "stream_sales_hourly")
-    readings = ingest_poll_logs(spark, data_dir, f"{base}/ingest", f"{base}/ingest_checkpoint", glob="poll_log.parquet")
-    updates = hourly_sales(spark, readings.path_glob(), f"{base}/hourly", f"{base}/hourly_checkpoint")
-    return latest_windows(updates)
+    lines = ingest_poll_logs(spark, stream_path(data_dir, "poll_log"), f"{base}/lines", f"{base}/lines_checkpoint")
+    poll_readings(lines)[0].write.parquet(f"{base}/readings")
+    return hourly_totals(hourly_sales(spark, f"{base}/readings", f"{base}/hourly", f"{base}/hourly_checkpoint"))
 
 
 # The final hourly result stated in DuckDB SQL over the raw log lines.

@@ -26,8 +26,8 @@ def test_exact_quantiles_match_numpy(spark, seed, n, parts):
     rows = _rows(seed, n)
     df = spark.createDataFrame(rows, "g string, v double").repartition(5)
     probs = {"p0": 0.0, "p10": 0.1, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99, "p100": 1.0}
-    got = {r["g"]: r for r in exact_quantiles(df, "v", probs, ["g"], num_partitions=parts).collect()}
-    low = {r["g"]: r for r in exact_quantiles(df, "v", {"m": 0.5}, ["g"], "lower", num_partitions=parts).collect()}
+    got = {r["g"]: r for r in exact_quantiles(df, "v", probs, ["g"], num_slices=parts).collect()}
+    low = {r["g"]: r for r in exact_quantiles(df, "v", {"m": 0.5}, ["g"], "lower", num_slices=parts).collect()}
     pdf = pd.DataFrame(rows, columns=["g", "v"]).dropna()
     for g, grp in pdf.groupby("g"):
         vals = np.sort(grp["v"].to_numpy())
@@ -65,6 +65,24 @@ def test_global_positions_follow_the_order(spark):
     assert got == want
 
 
+def test_global_positions_of_a_large_wide_table(spark):
+    n = 1_000_000
+    df = spark.range(n).select((F.col("id") * 7919 % n).alias("k"), F.md5(F.col("id").cast("string")).alias("extra"))
+    out = global_positions(df, [F.col("k")], num_partitions=8)
+    assert out.where("position <> k + 1").count() == 0
+    assert out.agg(F.countDistinct("position")).first()[0] == n
+
+
+def test_exact_quantiles_of_many_values_and_a_null_group(spark):
+    df = spark.range(1_000_000).select(F.when(F.col("id") % 3 > 0, F.lit("a")).alias("g"), F.rand(3).alias("v"))
+    df = df.checkpoint()
+    want = {r["g"]: r["q"] for r in df.groupBy("g").agg(F.expr("percentile(v, array(0.25, 0.5, 0.9)) AS q")).collect()}
+    got = exact_quantiles(df, "v", {"a": 0.25, "b": 0.5, "c": 0.9}, ["g"]).collect()
+    assert {r["g"] for r in got} == {None, "a"}
+    for r in got:
+        assert [r["a"], r["b"], r["c"]] == pytest.approx(want[r["g"]], abs=1e-12)
+
+
 def test_histogram_matches_numpy(spark):
     rng = np.random.default_rng(9)
     vals = rng.exponential(3.0, 1000)

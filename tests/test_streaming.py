@@ -59,10 +59,11 @@ def test_poll_ingest_survives_restart_and_replay(spark, monkeypatch):
     state = {"failed": False}
 
     def flaky(self, df, batch_id):
-        real_write(self, df, batch_id)
-        if self.root.endswith("readings") and not state["failed"]:
+        if self.root == out and not state["failed"]:  # data written, but no commit marker
             state["failed"] = True
+            df.write.parquet(f"{out}/data/batch={batch_id}/attempt=crashed")
             raise RuntimeError("simulated crash")
+        real_write(self, df, batch_id)
 
     monkeypatch.setattr(BatchLog, "write", flaky)
     arrive(staged[3], "c")
@@ -71,8 +72,7 @@ def test_poll_ingest_survives_restart_and_replay(spark, monkeypatch):
     monkeypatch.setattr(BatchLog, "write", real_write)
     arrive(staged[1], "d")
     log = spolls.ingest_poll_logs(spark, landing, out, chk)
-    got = log.read(spolls.READING_SCHEMA).select(*["host", "file", "line_no", "ts", "product", "sales"])
-    assert_same(got, duck(src), polls.BLOCK_LOG_SCAN_SQL)
+    assert_same(spolls.poll_readings(log)[0], duck(src), polls.BLOCK_LOG_SCAN_SQL)
 
 
 def test_candle_upsert_any_order_with_restart(spark):
@@ -119,5 +119,26 @@ def test_continuous_ingestion_picks_up_new_files(spark, small_dir):
         q.processAllAvailable()
     finally:
         q.stop()
-    got = BatchLog(spark, os.path.join(work, "out", "readings")).read(spolls.READING_SCHEMA)
-    assert_same(got.select("host", "file", "line_no", "ts", "product", "sales"), duck(small_dir), polls.BLOCK_LOG_SCAN_SQL)
+    got = spolls.poll_readings(BatchLog(spark, os.path.join(work, "out")))[0]
+    assert_same(got, duck(small_dir), polls.BLOCK_LOG_SCAN_SQL)
+
+
+def test_stream_jobs_read_tables_in_several_files(spark, small_dir):
+    """The tables as folders, with log files and blocks cut across their parts."""
+    work = tempfile.mkdtemp(prefix="folder-tables-")
+    for name in ("poll_log", "candles"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(4).write.parquet(f"{work}/{name}.parquet")
+    con = duck(small_dir)
+    assert_same(spolls.stream_poll_append(spark, work), con, polls.BLOCK_LOG_SCAN_SQL)
+    assert_same(scandles.candle_stream_latest(spark, work), con, candles.CANDLE_INGEST_SQL)
+    assert_same(spolls.stream_sales_hourly(spark, work), con, HOURLY_SQL)
+
+
+def test_readings_a_day_late_count_after_a_restart(spark):
+    work = tempfile.mkdtemp(prefix="late-")
+    row = "SELECT 'h' AS host, 'h/f' AS file, {n} AS line_no, timestamp'{ts}' AS ts, 'arc100' AS product, {n} AS sales"
+    for n, ts in ((1, "2023-05-02 10:00:00"), (2, "2023-05-03 10:00:00"), (3, "2023-05-02 10:30:00")):
+        spark.sql(row.format(n=n, ts=ts)).write.mode("append").parquet(f"{work}/readings")
+        updates = spolls.hourly_sales(spark, f"{work}/readings", f"{work}/hourly", f"{work}/checkpoint")
+    got = {str(r["window_start"]): (r["total_sales"], r["n_readings"]) for r in spolls.hourly_totals(updates).collect()}
+    assert sorted(got.values()) == [(2, 1), (4, 2)]
