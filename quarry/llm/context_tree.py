@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 
-_CACHE_BITS = 20
+_CACHE_BITS = 21
 
 
 def byte_keys(data: bytes, depth: int) -> np.ndarray:

@@ -40,6 +40,29 @@ def _byte_pieces(words: list[bytes], depth: int) -> Iterator[bytes]:
         yield data[start:start + _PIECE + depth]
 
 
+def _tree_scores(tokens: list[list[bytes]], tree: ContextTree) -> np.ndarray:
+    """The tree's log10 probability of each text; many short texts are looked up together."""
+    out, held, owners, size = np.zeros(len(tokens)), [], [], 0
+
+    def look_up():
+        starts = np.cumsum([0, *map(len, held[:-1])])
+        np.add.at(out, owners, np.add.reduceat(tree.log10_probability(np.concatenate(held)), starts))
+        held.clear()
+        owners.clear()
+
+    for i, own in enumerate(tokens):
+        for piece in _byte_pieces(own[:-1], tree.depth):
+            held.append(byte_keys(piece, tree.depth))
+            owners.append(i)
+            size += len(held[-1])
+            if size >= _PIECE:
+                look_up()
+                size = 0
+    if held:
+        look_up()
+    return out
+
+
 def _counts(docs: DataFrame, depth: int) -> DataFrame:
     """(``kind``, ``key``, ``n``): bytes in context (0) and hashed words (1) of all texts."""
 
@@ -122,11 +145,11 @@ def scored(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str
     def scores(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, (keys, often) = tree.value, frequent.value
         for part in parts:
-            for start in range(0, len(part), 250):
-                some = part.slice(start, 250)
+            for start in range(0, len(part), 500):
+                some = part.slice(start, 500)
                 tokens = [split_words(t.as_py()) + [END] for t in some.column(3)]
                 bytes_of = [sum(map(len, t)) + max(0, len(t) - 2) for t in tokens]
-                score = [sum(model.log10_probability(byte_keys(p, model.depth)).sum() for p in _byte_pieces(t[:-1], model.depth)) for t in tokens]
+                score = _tree_scores(tokens, model)
                 known, base, rare = [], [], []
                 for t in tokens:
                     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, t), np.uint64, len(t))
