@@ -20,8 +20,10 @@ def numeric_columns(df: DataFrame) -> list[str]:
 
 
 def rows_missing_any(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Rows where at least one of ``columns`` is null."""
-    return df.where(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns]))
+    """Rows where at least one of ``columns`` is null or not a number."""
+    inexact = columns_of_type(df, T.FractionalType)
+    missing = [F.col(c).isNull() | F.isnan(c) if c in inexact and df.schema[c].dataType.typeName() != "decimal" else F.col(c).isNull() for c in columns]
+    return df.where(reduce(lambda a, b: a | b, missing))
 
 
 def keep_unique(df: DataFrame, subset: list[str]) -> DataFrame:

@@ -254,3 +254,11 @@ def close_boosted_regression(spark: SparkSession, data_dir: str) -> DataFrame:
         train.unpersist()
     return spark.createDataFrame(rows, "split string, n bigint, mae double, rmse double")
 
+
+def candle_close_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intercept and coefficients of an ordinary least-squares model of the close price."""
+    terms = ["open", "high", "low", "volume"]
+    rows = VectorAssembler(inputCols=terms, outputCol="features").transform(typed_candles(spark, data_dir)).select("features", LABEL)
+    model = LinearRegression(featuresCol="features", labelCol=LABEL, solver="normal", regParam=0.0).fit(rows)
+    found = [("intercept", float(model.intercept)), *zip(terms, map(float, model.coefficients))]
+    return spark.createDataFrame(found, "term string, coefficient double")

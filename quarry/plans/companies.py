@@ -403,3 +403,17 @@ SELECT _id, cs[1] AS first_country, cs[len(cs)] AS last_country,
        CAST(coalesce(list_position(cs, 'USA'), 0) AS INTEGER) AS usa_pos
 FROM c
 """
+
+
+def company_exclusion_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies that aren't in category 'web' and have no office in the USA; a missing
+    value differs from every value."""
+    usa = F.exists("offices", lambda o: o["country_code"].eqNullSafe("USA"))
+    return _docs(spark, data_dir).where(~holds(F.col("category_code") == "web") & ~holds(usa)).select("_id", "name", "category_code")
+
+
+COMPANY_EXCLUSION_FILTER_SQL = """
+SELECT _id, name, category_code FROM company_docs
+WHERE category_code IS DISTINCT FROM 'web'
+  AND NOT coalesce(list_contains(list_transform(offices, lambda o: o.country_code), 'USA'), false)
+"""
