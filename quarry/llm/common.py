@@ -18,7 +18,7 @@ def written(df: DataFrame, job: str) -> DataFrame:
     Later stages then start from files every executor can reach, so a lost executor costs
     the tasks it was running and not the work before them."""
     path = fresh_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
