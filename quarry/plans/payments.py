@@ -8,6 +8,8 @@ on training rows only. Metrics are labelled with their split.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -290,7 +292,8 @@ def _class_scores(pred: DataFrame) -> DataFrame:
 def clean_and_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole fraud job: split; fit the median imputation, the 99th-percentile cap and
     min-max scaling on training rows only; train a seeded random forest; score both
-    splits against the always-'not fraud' baseline."""
+    splits against the always-'not fraud' baseline. A fraud weighs the root of how many
+    times rarer it is in the training rows, or the trees would miss many of them."""
     d = hash_split(_labelled(spark, data_dir), ["payment_id"], 0.2, SPLIT_SEED)
     train = d.where(F.col("split") == "train")
     stats = exact_quantiles(train, "amount", {"med": 0.5, "p99": 0.99}).first()
@@ -299,10 +302,13 @@ def clean_and_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     d = d.withColumn("amount", cap_values(F.coalesce(F.col("amount"), F.lit(med)), None, cap))
     scaled = min_max_columns(d, MODEL_FEATURES, fit=d.where(F.col("split") == "train"))
     d = d.select("payment_id", "class", "split", *[scaled[c].alias(c) for c in MODEL_FEATURES])
-    data = _assemble(d).persist(StorageLevel.MEMORY_AND_DISK)
+    data = _assemble(d).select("features", "label", "class", "split").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=50, maxDepth=8,
-                                       seed=FOREST_SEED).fit(data.where(F.col("split") == "train"))
+        train = data.where(F.col("split") == "train")
+        n_neg, n_pos = train.agg(F.count_if(F.col("class") == 0), F.count_if(F.col("class") == 1)).first()
+        weight = F.when(F.col("class") == 1, F.lit(math.sqrt(n_neg / n_pos) if n_neg and n_pos else 1.0)).otherwise(1.0)
+        model = RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight", numTrees=50, maxDepth=8,
+                                       seed=FOREST_SEED).fit(train.withColumn("weight", weight))
         pred = model.transform(data).withColumn("predicted", F.col("prediction").cast("int"))
         rows = _class_scores(pred).collect()
     finally:
@@ -356,8 +362,8 @@ def forest_tree_count_search(spark: SparkSession, data_dir: str, candidates=(10,
     """3-fold cross-validated area under ROC of the fraud forest for each tree count, on
     training rows (folds from a key hash, input cached once for all fits)."""
     data = _assemble(fraud_frame(spark, data_dir))
-    train = data.where(F.col("split") == "train").withColumn("fold", hash_fold(["payment_id"], 3, SPLIT_SEED + 1))
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = data.where(F.col("split") == "train").select(
+        "features", "label", hash_fold(["payment_id"], 3, SPLIT_SEED + 1).alias("fold")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rf = RandomForestClassifier(featuresCol="features", labelCol="label", seed=FOREST_SEED)
         grid = ParamGridBuilder().addGrid(rf.numTrees, list(candidates)).build()

@@ -1,7 +1,10 @@
 import math
 import os
 
+import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators.metrics import roc_auc
 from quarry.plans import payments
@@ -81,3 +84,18 @@ def test_forest_importance_and_search(spark, mid_dir):
     s = payments.forest_tree_count_search(spark, mid_dir).collect()
     assert sorted(r["num_trees"] for r in s) == [10, 50, 100]
     assert sum(r["is_best"] for r in s) == 1
+
+
+def test_forest_finds_rare_frauds(spark, tmp_path):
+    # Payments made up for this test: 2% are frauds, which differ from the others in three features.
+    rng = np.random.default_rng(8)
+    n = 5_000
+    fraud = (np.arange(n) % 50 == 0).astype(int)
+    rows = pd.DataFrame({f"v{i}": rng.normal(size=n) + (2.5 * fraud if i in (3, 14, 17) else 0) for i in range(1, 29)})
+    rows = rows.assign(payment_id=np.arange(n), time_s=np.arange(n, dtype=float), amount=rng.exponential(80, n), **{"class": fraud})
+    schema = spark.read.parquet(f"{data_root()}/sf0.001/card_payments.parquet").schema
+    made = spark.createDataFrame(rows)
+    made.select(*[F.col(f.name).cast(f.dataType) for f in schema]).write.parquet(f"{tmp_path}/card_payments.parquet")
+    test = next(r for r in payments.clean_and_classify(spark, str(tmp_path)).collect() if r["split"] == "test")
+    assert test["n_pos"] >= 10
+    assert test["precision"] >= 0.5 and test["recall"] >= 0.5
