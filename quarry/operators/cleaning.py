@@ -81,6 +81,20 @@ def flag_copies(df: DataFrame, subset: list[str] | None = None, row_id: str = RO
     return out.select(*[c for c in df.columns if c != row_id], F.col("_first").isNull().alias("is_copy"))
 
 
+def flag_equal_rows(df: DataFrame, chunk: int = 100_000) -> DataFrame:
+    """Every row, with ``is_copy`` true on all but one of each set of rows equal in all columns.
+
+    Equal rows can't be told apart, so they are counted, with partial aggregation, and
+    written out again as often. Large counts are cut into chunks of at most ``chunk`` rows,
+    which are spread over all tasks.
+    """
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    chunks = counted.withColumn("_first", F.explode(F.sequence(F.lit(1).cast("long"), "_n", F.lit(chunk).cast("long"))))
+    turns = F.sequence("_first", F.least("_n", F.col("_first") + chunk - 1))
+    return chunks.repartition("_first", *df.columns).withColumn("_turn", F.explode(turns)).select(
+        *df.columns, (F.col("_turn") > 1).alias("is_copy"))
+
+
 def mode_value(df: DataFrame, column: Column | str):
     """The commonest non-null value, the smallest on a tie (a driver-side scalar).
 

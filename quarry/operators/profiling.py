@@ -8,6 +8,7 @@ the plan free of cross joins; the heavy work stays in partial aggregations on th
 from __future__ import annotations
 
 import math
+from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -177,21 +178,21 @@ def box_stats(df: DataFrame, value: str, group: str) -> DataFrame:
 def normalized_crosstab(df: DataFrame, row: str, col: str, normalize_by: str) -> DataFrame:
     """Pair counts with zero cells, and each cell's share within ``normalize_by``.
 
-    ``pivot`` spreads the column levels (Spark collects them, up to
-    ``spark.sql.pivotMaxValues``, as a crosstab's levels are few) and fills absent pairs
-    with 0; ``unpivot`` turns the wide counts back into one row per cell. The share
-    divides by a window total per level over that small result.
+    The pairs are counted once. ``pivot`` then spreads the column levels of these counts
+    (Spark looks them up, and refuses more than ``spark.sql.pivotMaxValues``), absent pairs
+    become 0, and the wide counts are turned back into one row per cell. The share divides
+    by a window total per level over that small result.
     """
     pairs = df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
-    levels = [r[0] for r in pairs.select(col).distinct().orderBy(col).collect()]
+    shared_root(df.sparkSession)
+    counts = pairs.groupBy(row, col).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    wide = counts.groupBy(row).pivot(col).agg(F.sum("n"))
+    levels, kind = wide.columns[1:], df.schema[col].dataType
     if not levels:
-        return df.sparkSession.createDataFrame([], f"{row} {df.schema[row].dataType.simpleString()}, "
-                                               f"{col} {df.schema[col].dataType.simpleString()}, n bigint, share double")
+        return counts.withColumn("share", F.lit(None).cast("double"))
     names = [f"_l{i}" for i in range(len(levels))]
-    wide = pairs.groupBy(row).pivot(col, levels).count()
-    wide = wide.select(row, *[F.coalesce(F.col(f"`{lvl}`"), F.lit(0)).cast("long").alias(n) for lvl, n in zip(levels, names)])
-    long = wide.select(row, F.explode(F.array(*[
-        F.struct(F.lit(lvl).alias(col), F.col(n).alias("n")) for lvl, n in zip(levels, names)
+    long = wide.toDF(row, *names).select(row, F.explode(F.array(*[
+        F.struct(F.lit(lvl).cast(kind).alias(col), F.coalesce(n, F.lit(0)).alias("n")) for lvl, n in zip(levels, names)
     ])).alias("_c")).select(row, f"_c.{col}", "_c.n")
     total = F.sum("n").over(Window.partitionBy(normalize_by))
     return long.withColumn("share", F.try_divide(F.col("n").cast("double"), total))
@@ -244,12 +245,12 @@ def gaussian_kde(df: DataFrame, value: str | Column, points: int = 1000) -> Data
 def pairwise_correlations(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair, on rows where both values are present.
 
-    One aggregation computes pairwise counts, sums, sums of squares and cross products for
-    all pairs at once; the correlation is then sample covariance over the product of sample
+    One aggregation computes counts, covariances and deviations for all unordered pairs at
+    once, and each serves both orders; the correlation is then sample covariance over the product of sample
     deviations, null when a deviation is 0 or fewer than two rows qualify.
     """
     aggs = []
-    pairs = [(a, b) for a in columns for b in columns]
+    pairs = list(combinations_with_replacement(columns, 2))
     for i, (a, b) in enumerate(pairs):
         both = F.col(a).isNotNull() & F.col(b).isNotNull()
         xa = F.when(both, F.col(a).cast("double"))
@@ -263,10 +264,10 @@ def pairwise_correlations(df: DataFrame, columns: list[str]) -> DataFrame:
     one = df.agg(*aggs)
     rows = F.explode(F.array(*[
         F.struct(
-            F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"n{i}").alias("n"),
+            F.lit(x).alias("col_a"), F.lit(y).alias("col_b"), F.col(f"n{i}").alias("n"),
             F.when((F.col(f"n{i}") >= 2) & (F.col(f"sa{i}") != 0) & (F.col(f"sb{i}") != 0),
                    F.col(f"c{i}") / (F.col(f"sa{i}") * F.col(f"sb{i}"))).alias("corr"),
         )
-        for i, (a, b) in enumerate(pairs)
+        for i, pair in enumerate(pairs) for x, y in sorted({pair, pair[::-1]})
     ]))
     return one.select(rows.alias("_r")).select("_r.*")

@@ -19,8 +19,8 @@ from quarry.operators.features import hash_fold, hash_split
 from quarry.operators.metrics import prediction_residuals, regression_metrics
 from quarry.operators.profiling import gaussian_kde, histogram_2d
 from quarry.functions.time import utc_day
-from quarry.sources.candles import CANDLE_KEY, latest_candles, split_candles
-from quarry.sources.tables import read_table
+from quarry.sources.candles import CANDLE_COLUMNS, CANDLE_KEY, latest_candles, latest_fetches, tag_candles
+from quarry.sources.tables import read_table, written_by_outcome
 from quarry.workspace import fresh_dir
 
 FEATURES = ["open", "high", "low", "volume"]
@@ -38,9 +38,8 @@ def candle_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     fetch per candle, and write both tables; returns the typed table as written."""
     raw = read_table(spark, data_dir, "candles")
     out = fresh_dir(spark, "candle_ingest")
-    _, bad = split_candles(raw)
-    bad.write.parquet(f"{out}/quarantine")
-    latest_candles(raw).write.parquet(f"{out}/candles")
+    valid, _ = written_by_outcome(tag_candles(raw), f"{out}/fetches")
+    latest_fetches(valid).select(*CANDLE_COLUMNS).write.parquet(f"{out}/candles")
     return spark.read.parquet(f"{out}/candles")
 
 
@@ -196,8 +195,8 @@ FROM cdl
 
 def _model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     c = typed_candles(spark, data_dir)
-    c = hash_split(c, CANDLE_KEY, 0.2, SPLIT_SEED)
-    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(c)
+    c = hash_split(c, CANDLE_KEY, 0.2, SPLIT_SEED).withColumn("fold", hash_fold(CANDLE_KEY, 3, SPLIT_SEED + 1))
+    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(c).select("features", LABEL, "split", "fold")
 
 
 def _split_metrics(pred: DataFrame, cols: list[str]) -> DataFrame:
@@ -209,10 +208,8 @@ def candle_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regularised linear model for the close, tuned by 3-fold cross-validated RMSE over
     regularisation {0, 0.5, 1} x elastic-net mixing {0, 0.5, 1}, refitted on all training
     rows; metrics per split with the chosen settings. Folds come from a key hash, and the
-    training rows are cached once for the 27 fits."""
-    data = _model_frame(spark, data_dir)
-    train = data.where(F.col("split") == "train").withColumn("fold", hash_fold(CANDLE_KEY, 3, SPLIT_SEED + 1))
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    rows are cached once for the 27 fits and the scoring."""
+    data = _model_frame(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         lr = LinearRegression(featuresCol="features", labelCol=LABEL, maxIter=100)
         grid = ParamGridBuilder().addGrid(lr.regParam, [0.0, 0.5, 1.0]).addGrid(lr.elasticNetParam, [0.0, 0.5, 1.0]).build()
@@ -220,7 +217,7 @@ def candle_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
             estimator=lr, estimatorParamMaps=grid, numFolds=3, foldCol="fold", parallelism=3,
             evaluator=RegressionEvaluator(labelCol=LABEL, metricName="rmse"),
         )
-        model = cv.fit(train)
+        model = cv.fit(data.where(F.col("split") == "train"))
         best = model.bestModel
         reg, mix = best.getRegParam(), best.getElasticNetParam()
         pred = best.transform(data)
@@ -229,7 +226,7 @@ def candle_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         rows = out.collect()
     finally:
-        train.unpersist()
+        data.unpersist()
     return spark.createDataFrame(rows, "split string, n bigint, rmse double, mae double, r2 double, best_reg double, best_mix double")
 
 
@@ -245,13 +242,14 @@ def close_tree_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def close_boosted_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gradient-boosted trees (100 rounds of depth 3) for the close; train and test error
     side by side show how far the model overfits."""
-    data = _model_frame(spark, data_dir)
-    train = data.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
+    data = _model_frame(spark, data_dir).drop("fold").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = GBTRegressor(featuresCol="features", labelCol=LABEL, maxIter=100, maxDepth=3, seed=SPLIT_SEED).fit(train)
+        model = GBTRegressor(featuresCol="features", labelCol=LABEL, maxIter=100, maxDepth=3, seed=SPLIT_SEED).fit(
+            data.where(F.col("split") == "train")
+        )
         rows = _split_metrics(model.transform(data), ["n", "mae", "rmse"]).collect()
     finally:
-        train.unpersist()
+        data.unpersist()
     return spark.createDataFrame(rows, "split string, n bigint, mae double, rmse double")
 
 

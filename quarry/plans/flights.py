@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from quarry.operators.features import hash_sample
 from quarry.operators.ordering import ranked_top
 from quarry.operators.profiling import edges_histogram
-from quarry.sources.flights import parse_flight_lines, split_flight_lines
-from quarry.sources.tables import read_table
+from quarry.sources.flights import parse_flight_lines, tag_flight_lines
+from quarry.sources.tables import read_table, written_by_outcome
 from quarry.workspace import fresh_dir
 
 SAMPLE_SEED = 11
@@ -25,13 +25,10 @@ def flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flight_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed flights from text lines; malformed lines are written to a quarantine table
-    beside the typed table, which is returned as written."""
-    typed, bad = split_flight_lines(read_table(spark, data_dir, "flight_lines"))
-    base = fresh_dir(spark, "flight_lines_parse")
-    bad.write.parquet(f"{base}/quarantine")
-    typed.write.parquet(f"{base}/flights")
-    return spark.read.parquet(f"{base}/flights")
+    """Typed flights from text lines; malformed lines are written apart with a
+    reason, in the same pass. Returns the typed table as written."""
+    tagged = tag_flight_lines(read_table(spark, data_dir, "flight_lines"))
+    return written_by_outcome(tagged, fresh_dir(spark, "flight_lines_parse"))[0]
 
 
 def _f(pos: int, kind: str) -> str:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.sources.html import FieldSpec, RecordSpec, map_records
 from quarry.sources.tables import read_table
+from quarry.workspace import shared_root
 
 RECORD_SCHEMA = "page_id bigint, source string, pos int, title string, year int, rating_raw string, rating_100 double"
 COLUMNS = ["page_id", "source", "pos", "title", "year", "rating_raw", "rating_100"]
@@ -69,14 +70,15 @@ def listing_html_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_sources(records: DataFrame, left: str = "aurora", right: str = "borealis") -> DataFrame:
-    """Mean 0-100 rating per source and upper-cased title, inner-joined across the two
-    sources, plus a ``__mean__`` row over the matched titles."""
-    per = records.where(F.col("rating_100").isNotNull()).groupBy("source", F.upper("title").alias("title_upper")).agg(
-        F.avg("rating_100").alias("r")
+    """Mean 0-100 rating per source of each upper-cased title that both sources rate, plus a ``__mean__`` row over the matched titles."""
+    per = records.where(F.col("title").isNotNull()).groupBy(F.upper("title").alias("title_upper")).agg(
+        *(F.avg(F.when(F.col("source") == s, F.col("rating_100"))).alias(f"{s}_rating") for s in (left, right))
     )
-    a = per.where(F.col("source") == left).select("title_upper", F.col("r").alias(f"{left}_rating"))
-    b = per.where(F.col("source") == right).select("title_upper", F.col("r").alias(f"{right}_rating"))
-    m = a.join(b, "title_upper", "inner").withColumn("diff", F.col(f"{left}_rating") - F.col(f"{right}_rating"))
+    both = F.col(f"{left}_rating").isNotNull() & F.col(f"{right}_rating").isNotNull()
+    m = per.where(both).withColumn("diff", F.col(f"{left}_rating") - F.col(f"{right}_rating"))
+    # Both the rows and their mean read the matched titles, so pages are parsed once.
+    shared_root(records.sparkSession)
+    m = m.checkpoint()
     mean = m.agg(F.avg(f"{left}_rating").alias(f"{left}_rating"), F.avg(f"{right}_rating").alias(f"{right}_rating")).select(
         F.lit("__mean__").alias("title_upper"), "*", (F.col(f"{left}_rating") - F.col(f"{right}_rating")).alias("diff")
     )

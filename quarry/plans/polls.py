@@ -6,19 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.time import utc_day
-from quarry.sources.logs import PRODUCTS, classify_log_lines, parse_poll_log
-from quarry.sources.tables import read_table
+from quarry.sources.logs import PRODUCTS, READING_COLUMNS, classify_log_lines, tag_log_lines
+from quarry.sources.tables import read_table, written_by_outcome
 from quarry.workspace import fresh_dir
 
 
 def block_log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the poller log into ``(host, file, line_no, ts, product, sales)`` readings;
-    unparseable lines go to a quarantine table written beside the readings."""
-    readings, bad = parse_poll_log(read_table(spark, data_dir, "poll_log"))
-    base = fresh_dir(spark, "block_log_scan")
-    bad.write.parquet(f"{base}/quarantine")
-    readings.write.parquet(f"{base}/readings")
-    return spark.read.parquet(f"{base}/readings")
+    unparseable lines are written apart with a reason, in the same pass."""
+    tagged = tag_log_lines(read_table(spark, data_dir, "poll_log"))
+    return written_by_outcome(tagged, fresh_dir(spark, "block_log_scan"))[0].select(*READING_COLUMNS)
 
 
 # DuckDB form of the log classification, shared by the SQL statements below.

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from quarry.functions.cleaning import CHANNELS, clean_channel, parse_day_first_date, parse_mixed_date
 from quarry.operators.cleaning import (
     drop_null_columns as _drop_null_columns,
-    flag_copies,
+    flag_equal_rows,
     mode_values,
     null_profile,
     outside_count,
@@ -37,7 +37,7 @@ from quarry.operators.profiling import box_stats, describe, histogram, normalize
 from quarry.operators.quantiles import exact_quantiles
 from quarry.operators.relational import except_distinct
 from quarry.sources.delimited import read_padded_csv, write_padded_csv
-from quarry.sources.tables import read_table, read_table_with_row_id
+from quarry.sources.tables import read_table
 from quarry.workspace import fresh_dir
 
 TXN_COLUMNS = [
@@ -346,8 +346,8 @@ FROM d GROUP BY transaction_id HAVING sum(c) >= 2
 
 def txn_duplicate_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction row with ``is_copy`` true on all but one occurrence of each
-    distinct row (stable row ids from the Parquet scan decide which one stays)."""
-    return flag_copies(read_table_with_row_id(spark, data_dir, "retail_txns"), TXN_COLUMNS)
+    distinct row."""
+    return flag_equal_rows(read_table(spark, data_dir, "retail_txns").select(*TXN_COLUMNS))
 
 
 TXN_DUPLICATE_FLAGS_SQL = """

@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.latest import latest_per_key
-
 KLINE_ITEMS = 12
 CANDLE_KEY = ["symbol", "interval", "open_time"]
 CANDLE_COLUMNS = [
@@ -28,6 +26,10 @@ def _item(i: int) -> Column:
     return F.get(F.col("kline"), i).try_cast("double")
 
 
+def _time(i: int) -> Column:
+    return F.timestamp_millis(_item(i).cast("long"))
+
+
 def _finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
@@ -45,28 +47,34 @@ def invalid_reason(kline: str = "kline") -> Column:
     )
 
 
-def typed_fetches(valid: DataFrame) -> DataFrame:
-    """Type valid raw rows by position; one row per fetch (repeats not yet removed)."""
-    def ms(i: int) -> Column:
-        return F.timestamp_millis(_item(i).cast("long"))
+def latest_fetches(valid: DataFrame) -> DataFrame:
+    """The latest fetch of each candle among valid raw rows, typed by position.
 
-    return valid.select(
-        "symbol", "interval",
-        ms(0).alias("open_time"),
+    The fetch is chosen by its raw text, so only that is shuffled, and the columns are typed
+    once per candle. ``_kline_text`` settles ties between fetches of one time."""
+    raw = valid.select("symbol", "interval", _time(0).alias("open_time"), "fetched_at", F.array_join("kline", ",").alias("_kline_text"))
+    best = raw.groupBy(*CANDLE_KEY).agg(F.max(F.struct("fetched_at", "_kline_text")).alias("_best")).select(*CANDLE_KEY, "_best.*")
+    # The items before the last are numbers, so no comma is part of one.
+    return best.withColumn("kline", F.split("_kline_text", ",")).select(
+        *CANDLE_KEY,
         _item(1).alias("open"), _item(2).alias("high"), _item(3).alias("low"), _item(4).alias("close"),
         _item(5).alias("volume"),
-        ms(6).alias("close_time"),
+        _time(6).alias("close_time"),
         _item(7).alias("quote_volume"),
         _item(8).cast("long").alias("n_trades"),
         _item(9).alias("taker_base_volume"), _item(10).alias("taker_quote_volume"),
-        F.col("fetched_at"),
-        F.array_join(F.col("kline"), ",").alias("_kline_text"),
+        "fetched_at", "_kline_text",
     )
 
 
+def tag_candles(raw: DataFrame) -> DataFrame:
+    """Raw rows with the ``reason`` why one is unusable, else null."""
+    return raw.withColumn("reason", invalid_reason())
+
+
 def split_candles(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid raw rows, quarantined rows with a ``reason``)."""
-    tagged = raw.withColumn("reason", invalid_reason())
+    tagged = tag_candles(raw)
     return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
 
 
@@ -74,7 +82,5 @@ def latest_candles(raw: DataFrame) -> DataFrame:
     """One typed row per (symbol, interval, open time): the valid fetch with the latest
     ``fetched_at``; on a tie, the one whose comma-joined kline sorts last."""
     valid, _ = split_candles(raw)
-    fetches = typed_fetches(valid)
-    best = latest_per_key(fetches, CANDLE_KEY, ["fetched_at", "_kline_text"])
-    return best.select(*CANDLE_COLUMNS)
+    return latest_fetches(valid).select(*CANDLE_COLUMNS)
 

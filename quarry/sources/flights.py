@@ -33,19 +33,15 @@ def _field(parts: Column, pos: int, kind: str) -> Column:
     return present if kind == "string" else present.try_cast(kind)
 
 
-def split_flight_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(typed flights, quarantined lines with a reason)."""
-    tagged = raw.withColumn("_parts", F.split(F.col("line"), ",", -1))
+def tag_flight_lines(raw: DataFrame) -> DataFrame:
+    """Lines typed by position, with the ``reason`` why a line is malformed, else null."""
+    parts = raw.withColumn("_parts", F.split(F.col("line"), ",", -1))
     n = F.size("_parts")
-    ok = tagged.where(n == N_FIELDS)
-    bad = tagged.where(n != N_FIELDS).select(
-        "src_file", "line_no", F.concat(F.lit("expected 24 fields, got "), n.cast("string")).alias("reason")
-    )
-    cols = {name: _field(F.col("_parts"), pos, kind) for pos, name, kind in FIELDS}
-    typed = ok.select("src_file", "line_no", *[c.alias(name) for name, c in cols.items()])
-    typed = typed.withColumn("dep_hour", F.expr("dep_time div 100").cast("int"))
-    return typed.select(*FLIGHT_COLUMNS), bad
+    reason = F.when(F.col("line").isNull(), F.lit("missing line")).when(n != N_FIELDS, F.concat(F.lit("expected 24 fields, got "), n.cast("string")))
+    typed = parts.select("src_file", "line_no", *[_field(F.col("_parts"), pos, kind).alias(name) for pos, name, kind in FIELDS],
+                         reason.alias("reason"))
+    return typed.withColumn("dep_hour", F.expr("dep_time div 100").cast("int")).select(*FLIGHT_COLUMNS, "reason")
 
 
 def parse_flight_lines(raw: DataFrame) -> DataFrame:
-    return split_flight_lines(raw)[0]
+    return tag_flight_lines(raw).where("reason is null").drop("reason")

@@ -67,13 +67,17 @@ _REASONS = {
 }
 
 
+def tag_log_lines(lines: DataFrame, bucket_size: int = 100_000) -> DataFrame:
+    """All lines but dates, with the ``reason`` why a line is no reading, else null."""
+    reason = F.create_map(*[x for k, v in _REASONS.items() for x in (F.lit(k), F.lit(v))])[F.col("kind")]
+    return classify_log_lines(lines, bucket_size).where("kind <> 'date'").select(*READING_COLUMNS, "line", reason.alias("reason"))
+
+
 def parse_poll_log(lines: DataFrame, bucket_size: int = 100_000) -> tuple[DataFrame, DataFrame]:
     """(readings ``(host, file, line_no, ts, product, sales)``, quarantined lines)."""
-    c = classify_log_lines(lines, bucket_size)
-    readings = c.where(F.col("kind") == "reading").select(*READING_COLUMNS)
-    reason = F.create_map(*[x for k, v in _REASONS.items() for x in (F.lit(k), F.lit(v))])[F.col("kind")]
-    bad = c.where(~F.col("kind").isin("reading", "date")).select("file", "line_no", "line", reason.alias("reason"))
-    return readings, bad
+    tagged = tag_log_lines(lines, bucket_size)
+    bad = tagged.where("reason is not null").select("file", "line_no", "line", "reason")
+    return tagged.where("reason is null").select(*READING_COLUMNS), bad
 
 
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:

@@ -28,24 +28,32 @@ def normal(id_col: Column, seed: int, stream: int) -> Column:
     return F.sqrt(-2.0 * F.log(u1)) * F.cos(2 * math.pi * u2)
 
 
+def _features(id_col: Column, n: int, seed: int) -> list[Column]:
+    return [(uniform(id_col, seed, j) * 2 - 1).alias(f"x{j + 1}") for j in range(n)]
+
+
+def _weighted(id_col: Column, coef: list[float], seed: int, intercept: float = 0.0) -> Column:
+    return sum((F.lit(float(c)) * x for c, x in zip(coef, _features(id_col, len(coef), seed))), F.lit(intercept))
+
+
+def class_label(id_col: Column, coef: list[float], seed: int = 0) -> Column:
+    """A 0/1 label per id, drawn with probability ``sigmoid(x . coef)`` of the seed's features."""
+    p = 1 / (1 + F.exp(-_weighted(id_col, coef, seed)))
+    return (uniform(id_col, seed, 2000) < p).cast("int")
+
+
 def make_regression(ids: DataFrame, id_col: str, coef: list[float], noise: float = 0.1, seed: int = 0,
                     intercept: float = 0.0) -> DataFrame:
     """Features ``x1..xk`` uniform in [-1, 1) and ``y = intercept + x . coef + noise * N(0, 1)``."""
     i = F.col(id_col)
-    xs = [(uniform(i, seed, j) * 2 - 1).alias(f"x{j + 1}") for j in range(len(coef))]
-    d = ids.select(id_col, *xs)
-    y = F.lit(intercept)
-    for j, c in enumerate(coef):
-        y = y + F.lit(float(c)) * F.col(f"x{j + 1}")
-    return d.withColumn("y", y + F.lit(noise) * normal(i, seed, 1000))
+    y = _weighted(i, coef, seed, intercept) + F.lit(noise) * normal(i, seed, 1000)
+    return ids.select(id_col, *_features(i, len(coef), seed), y.alias("y"))
 
 
 def make_classification(ids: DataFrame, id_col: str, coef: list[float], seed: int = 0) -> DataFrame:
-    """Features as in ``make_regression`` and a 0/1 label drawn with probability
-    ``sigmoid(x . coef)``."""
-    d = make_regression(ids, id_col, coef, noise=0.0, seed=seed)
-    p = 1 / (1 + F.exp(-F.col("y")))
-    return d.withColumn("label", (uniform(F.col(id_col), seed, 2000) < p).cast("int")).drop("y")
+    """Features as in ``make_regression`` and their ``class_label``."""
+    i = F.col(id_col)
+    return ids.select(id_col, *_features(i, len(coef), seed), class_label(i, coef, seed).alias("label"))
 
 
 def linspace(spark: SparkSession, start: float, stop: float, num: int) -> DataFrame:

@@ -46,3 +46,14 @@ def with_row_id(df: DataFrame) -> DataFrame:
 
 def read_table_with_row_id(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return with_row_id(read_table(spark, data_dir, name))
+
+
+def written_by_outcome(tagged: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write rows once and read them back as (usable rows, rejected rows with their ``reason``).
+
+    ``reason`` is null for usable rows. Both kinds lie in folders of their own below
+    ``path``, so each is read without the other, and the input is parsed only once."""
+    both = tagged.withColumn("rejected", F.col("reason").isNotNull())
+    both.write.partitionBy("rejected").parquet(path)
+    rows = tagged.sparkSession.read.schema(both.schema).parquet(path)
+    return rows.where("not rejected").drop("reason", "rejected"), rows.where("rejected").drop("rejected")

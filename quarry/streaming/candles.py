@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators.latest import latest_per_key
-from quarry.sources.candles import CANDLE_COLUMNS, CANDLE_KEY, split_candles, typed_fetches
+from quarry.sources.candles import CANDLE_COLUMNS, CANDLE_KEY, latest_fetches, split_candles
 from quarry.sources.tables import stream_path
 from quarry.streaming.batchlog import BatchLog
 from quarry.workspace import fresh_dir
@@ -28,8 +28,7 @@ def upsert_candles(spark: SparkSession, landing: str, out: str, checkpoint: str,
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         valid, bad = split_candles(batch)
         quarantine.write(bad, batch_id)
-        best = latest_per_key(typed_fetches(valid), CANDLE_KEY, ["fetched_at", "_kline_text"])
-        deltas.write(best, batch_id)
+        deltas.write(latest_fetches(valid), batch_id)
 
     q = (reader.parquet(landing).writeStream.foreachBatch(each_batch)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from quarry.operators.cleaning import flag_copies
+from quarry.operators.cleaning import flag_copies, flag_equal_rows
 from quarry.operators.latest import latest_per_key
 from quarry.operators.ordering import global_positions
 from quarry.operators.profiling import histogram
@@ -145,3 +145,10 @@ def test_mode_values_in_one_pass(spark):
     got = mode_values(df, {"s": F.col("s"), "n": F.col("n"), "empty": F.lit(None).cast("int")})
     assert got == {"s": "a", "n": 1, "empty": None}
     assert mode_value(df, "s") == "a"
+
+
+def test_equal_rows_are_written_out_again_across_chunks(spark):
+    rows = [(1, "a")] * 7 + [(2, None)] * 2 + [(None, None)] + [(3, "c")] * 4
+    out = flag_equal_rows(spark.createDataFrame(rows, "x int, y string"), chunk=3).collect()
+    assert sorted(((r["x"], r["y"]) for r in out), key=str) == sorted(rows, key=str)
+    assert sorted((r["x"] or 0) for r in out if not r["is_copy"]) == [0, 1, 2, 3]
