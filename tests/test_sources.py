@@ -1,7 +1,6 @@
 import os
 import tempfile
 
-
 from quarry.sources.delimited import read_headerless, read_padded_csv, write_padded_csv
 from quarry.sources.logs import parse_poll_log, read_log_files
 
