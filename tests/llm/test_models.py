@@ -42,6 +42,17 @@ def test_scores_and_baseline(spark):
     assert all(r["n_known"] == 0 and r["train_tokens"] == 0 for r in nothing)
 
 
+@pytest.mark.parametrize("depth, frequent", [(5, 10**6), (5, 40), (5, 0), (2, 40), (0, 0)])
+def test_scores_use_all_contexts_however_many(spark, depth, frequent):
+    rng = np.random.default_rng(5)
+    texts = [" ".join(rng.choice(["the", "cat", "sat", "mat", "éa", f"w{i}"], 30)) for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    keys = [byte_keys(b"\n" * depth + t.encode() + b"\n", depth) for t in texts]
+    tree = ContextTree(*np.unique(np.concatenate(keys[:30]), return_counts=True), depth)
+    got = language_model.scored(docs, F.col("doc_id") < 30, depth=depth, frequent_contexts=frequent).collect()
+    assert {r["doc_id"]: r["score"] for r in got} == pytest.approx({i: tree.log10_probability(k).sum() for i, k in enumerate(keys)}, rel=1e-5)
+
+
 @pytest.fixture
 def mid_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
