@@ -10,14 +10,18 @@ shuffled follows the matches and not the corpus. A document may hold an item if
 least ``min_share`` of the item's distinct windows.
 
 **Slots.** A template alone would also match unrelated text with the same frame. So the values
-must be consistent: what stands in the item's placeholders has to map to one value each in the
-document. Occurrences that contradict the most common replacement count against the match, and
-windows made of placeholders alone prove nothing and are left out.
+must be consistent: what stands in the item's placeholders has to map to one value each. A
+document may hold several variants of one item, such as a worksheet, so this is asked of each
+occurrence: the windows that stand in the document about as they do in the item. It is also
+asked of the whole document, for a variant with other text in between. Windows that contradict
+the most common replacement don't count, and windows made of placeholders alone prove nothing
+and are left out. Windows with the item's own words count wherever they stand.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +36,7 @@ from quarry.sources.tables import read_table
 WINDOW = 5
 MIN_SHARE = 0.8
 FILTER_BITS = 1 << 23
+_TEXT_BITS = 32
 _EDGES = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 _NUMBER = re.compile(rb"[0-9][0-9.,:/-]*(?:%|st|nd|rd|th)?")
 NUMBER_WORDS = frozenset(b"two three four five six seven eight nine ten eleven twelve twenty thirty forty fifty "
@@ -79,13 +84,14 @@ def _windows(table: DataFrame, key: str, window: int, known=None) -> DataFrame:
 
     Each place has a window of plain words, and one of template words if placeholders stand
     there among other words. The latter's ``values`` are the words in the placeholders, with an
-    empty string for each other word."""
+    empty string for each other word. With ``known``, places of different texts are far apart."""
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             keys, hashes, places, values = [], [], [], []
             for k, text in zip(part.column(0), part.column(1)):
                 slots, plain = template(text.as_py())
+                first = 0 if known is None else (xxhash.xxh3_64_intdigest(text.as_py() or "") >> 33) << _TEXT_BITS
                 words = np.fromiter(map(xxhash.xxh3_64_intdigest, plain), np.uint64, len(plain))
                 marks = np.fromiter((_TYPES.get(s, 0) for s in slots), np.uint64, len(slots))
                 plain_windows = _window_hashes(words, window)
@@ -100,7 +106,7 @@ def _windows(table: DataFrame, key: str, window: int, known=None) -> DataFrame:
                         wanted = wanted & ((known.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1)
                     hit = np.flatnonzero(wanted)
                     keys += [k.as_py()] * len(hit)
-                    places += hit.tolist()
+                    places += (hit + first).tolist()
                     hashes.append(own[hit].view(np.int64))
                     values += [[b""] if own is plain_windows else [
                         p if s in _TYPES else b"" for s, p in zip(slots[i:i + window], plain[i:i + window])] for i in hit.tolist()]
@@ -123,6 +129,52 @@ def _filter(items: DataFrame) -> np.ndarray:
     return np.packbits(bits, bitorder="little")
 
 
+def _consistent(matches: list[tuple]) -> set[int]:
+    """The item places whose values are replaced as each value most often is in these matches."""
+    uses = defaultdict(Counter)
+    for _, _, asked, values in matches:
+        for a, v in zip(asked, values):
+            uses[a][v] += 1
+    usual = {a: min(c, key=lambda v: (-c[v], v)) for a, c in uses.items()}
+    return {i for _, i, asked, values in matches if all(usual[a] == v for a, v in zip(asked, values))}
+
+
+def held_windows(own: set[int], matches: list[tuple], n_windows: int, min_share: float) -> int:
+    """How many of an item's windows its best occurrence in a document has.
+
+    ``own`` are the item places found word for word, and ``matches`` the template windows found:
+    (shift from the item place to the document's, item place, asked values, values)."""
+    if len(own) == n_windows or not matches:
+        return len(own)
+    best = len(own | _consistent(matches))
+    matches = sorted(matches, key=lambda m: m[:2])
+    # Words put in or left out shift the rest; the next variant is further away than this.
+    reach, first, end = n_windows // 2, 0, 0
+    inside, last = Counter(), None
+    for shift in [m[0] for m in matches]:
+        if best == n_windows:
+            break
+        if shift == last:
+            continue
+        last = shift
+        while end < len(matches) and matches[end][0] <= shift + reach:
+            inside[matches[end][1]] += 1
+            end += 1
+        while matches[first][0] < shift - reach:
+            inside[matches[first][1]] -= 1
+            if not inside[matches[first][1]]:
+                del inside[matches[first][1]]
+            first += 1
+        if len(own | inside.keys()) < max(best + 1, min_share * n_windows):
+            continue
+        nearest = {}
+        for m in matches[first:end]:  # a place of the item stands once in an occurrence
+            if m[1] not in nearest or abs(m[0] - shift) < abs(nearest[m[1]][0] - shift):
+                nearest[m[1]] = m
+        best = max(best, len(own | _consistent(list(nearest.values()))))
+    return best
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
                  item_id: str = "item_id", item_text: str = "text", window: int = WINDOW,
                  min_share: float = MIN_SHARE) -> DataFrame:
@@ -131,30 +183,38 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     One row per pair found: ``doc_id``, ``item_id``, ``share`` of the item's distinct windows
     that the document has with consistent values, and ``exact``: whether all values are the
     item's own. Items without a word match nothing, and items shorter than a window match as a
-    whole only where a document is as short. Rows that share an id count as one document.
-    Documents or items without an id are reported under null."""
+    whole only where a document is as short. Rows that share an id count as one document; each
+    row without an id is one of its own. Documents or items without an id are reported under null."""
     spark = docs.sparkSession
     items = written(_windows(benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text")), "item_id", window),
                     "benchmark_windows")
     known = spark.sparkContext.broadcast(_filter(items))
     found = written(_windows(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "doc_id", window, known),
                     "possible_windows")
-    sizes = items.groupBy("item_id").agg(F.countDistinct("place").alias("n_windows"))
+    sizes = items.groupBy("item_id").agg(F.countDistinct("place").alias("n_windows")).withColumnRenamed("item_id", "_item")
     items = items.select("item_id", "hash", F.col("place").alias("item_place"), F.col("values").alias("asked"))
-    pairs = found.select("doc_id", "hash", "values").distinct().join(items, "hash")
-    # A window fits if each of its values is replaced as that value most often is in this document.
-    by = ["doc_id", "item_id", "asked"]
-    slots = pairs.withColumn("slot", F.explode(F.arrays_zip("asked", "values"))).select(
-        "doc_id", "item_id", "item_place", "hash", "values", "slot.asked", F.col("slot.values").alias("value"))
-    uses = slots.groupBy(*by, "value").agg(F.count(F.lit(1)).alias("uses"))
-    usual = uses.groupBy(*by).agg(F.min_by("value", F.struct(-F.col("uses"), "value")).alias("usual")).toDF("_d", "_i", "_a", "usual")
-    fits = slots.join(usual, F.expr("doc_id <=> _d and item_id <=> _i and asked = _a")).groupBy(
-        "doc_id", "item_id", "item_place", "hash", "values").agg(F.min(F.expr("value = usual")).alias("fit"), F.min(F.expr("asked = value")).alias("own"))
-    held = fits.where("fit").groupBy("doc_id", "item_id", "item_place").agg(F.max("own").alias("own"))
-    held = held.groupBy("doc_id", "item_id").agg(F.count(F.lit(1)).alias("n"), F.min("own").alias("exact"))
-    sizes = sizes.withColumnRenamed("item_id", "_item")
-    return held.join(sizes, held["item_id"].eqNullSafe(sizes["_item"])).withColumn("share", F.col("n") / F.col("n_windows")).where(
-        F.col("share") >= min_share).select("doc_id", "item_id", "share", "exact")
+    plain = F.col("asked") == F.array(F.lit(b""))
+    match = F.struct((F.col("place") - F.col("item_place")).alias("shift"), "item_place", "asked", "values")
+    alone = F.when(F.col("doc_id").isNull(), F.shiftright("place", _TEXT_BITS))
+    pairs = found.join(items, "hash").groupBy("doc_id", alone.alias("alone"), "item_id").agg(
+        F.collect_set(F.when(plain, F.col("item_place"))).alias("own"), F.collect_list(F.when(~plain, match)).alias("matches"))
+    places = F.size(F.array_union("own", F.col("matches.item_place")))
+    pairs = pairs.join(sizes, pairs["item_id"].eqNullSafe(sizes["_item"])).where(places >= min_share * F.col("n_windows"))
+
+    def counted(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            n, exact = [], []
+            for own, matches, n_windows in zip(*(part.column(i) for i in (2, 3, 4))):
+                own = set(own.as_py())
+                n.append(held_windows(own, [tuple(m.values()) for m in matches.as_py()], n_windows.as_py(), min_share))
+                exact.append(n[-1] == len(own))
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), part.column(1), pa.array(np.array(n) / part.column(4).to_numpy()), pa.array(exact)],
+                ["doc_id", "item_id", "share", "exact"])
+
+    schema = pairs.select("doc_id", "item_id", F.lit(0.0).alias("share"), F.lit(True).alias("exact")).schema
+    held = pairs.select("doc_id", "item_id", "own", "matches", "n_windows").mapInArrow(counted, schema).where(F.col("share") >= min_share)
+    return held.groupBy("doc_id", "item_id").agg(F.max(F.struct("share", "exact")).alias("best")).select("doc_id", "item_id", "best.*")
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:

@@ -49,6 +49,19 @@ def test_benchmark_items_with_other_values(spark):
     assert decontamination.contaminated(docs, items.limit(0)).count() == 0
 
 
+def test_several_variants_of_an_item_in_one_document(spark):
+    item = "A train leaves Oldtown at 9 and travels 120 km in 3 hours. How fast does the train from Oldtown go?"
+    variants = [item.replace("Oldtown", town).replace("120", str(km)).replace(" 9 ", f" {km % 11} ").replace(" 3 ", f" {km % 7} ")
+                for town, km in (("Newbury", 300), ("Ashford", 250), ("Milton", 410))]
+    mixed = " and then ".join(" ".join(v.split()[i * 7:i * 7 + 7]) for i, v in enumerate(variants))
+    docs = [(1, " ".join(variants[:2])), (2, "\n".join(f"{i}. {v}" for i, v in enumerate(variants))), (3, mixed),
+            (4, variants[0].replace("and travels", "and then slowly travels") + " " + variants[1]), (None, variants[2]), (None, "other")]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    items = spark.createDataFrame([(9, item)], "item_id long, text string")
+    got = {r["doc_id"]: (r["share"], r["exact"]) for r in decontamination.contaminated(docs, items, min_share=0.7).collect()}
+    assert got.keys() == {1, 2, 4, None} and got[1] == got[2] == got[None] == (1, False)
+
+
 def test_tree_fingerprints_locate_edits():
     words = [f"w{i * 7919}" for i in range(3000)]
     text = " ".join(words)
