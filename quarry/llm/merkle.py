@@ -1,13 +1,15 @@
 """Tree fingerprints of texts: equal roots mean equal texts, differing branches locate edits.
 
-A text is cut into paragraphs and these are grouped into sections. Both cuts depend only on
-the few characters before them, so an edit changes the branches it touches and no others. A
-text of more words gets longer paragraphs, so that every tree has some tens of leaves: single
-words in the shortest texts, larger pieces in long ones. The next coarser cuts make the
-sections; texts of up to twice the size therefore have one layer in common.
-
-A node's hash is a polynomial over its bytes, so a parent's hash follows from those of its
-children and their lengths. A fingerprint is written ``cut:root:sections:paragraphs``.
+A text is cut into small pieces, the leaves, and these are grouped into sections, and those into
+larger ones, until one piece is left. All cuts depend only on the few characters before them, so
+an edit changes the branches it touches and no others. Short texts have single words as leaves;
+with more words the leaves grow up to some eight words and no further, so a longer text has more
+leaves and more layers. Overlong words, as in scripts without spaces, are cut inside, and where
+the content gives no cut for long, the distance from the last one does.
+
+Two texts are compared in the finest layer that both have. A node's hash is a polynomial over its
+bytes, so a parent's hash follows from those of its children and their lengths. A fingerprint is
+written ``cut:root:leaves:sections:...``, from the finest layer to the coarsest.
 """
 
 from __future__ import annotations
@@ -25,6 +27,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from quarry.llm.common import documents
 
 LEAVES = 32
+#: The strength of a cut between leaves of long texts; a word in 2**LEAF has it.
+LEAF = 3
+#: Words of more bytes are cut inside, where a byte counts as an eighth of a word.
+LONG_WORD = 128
+#: So many bytes of such words, or an eighth as many words, are cut in any case.
+LONGEST = 512
 BLOCK = 1 << 16
 _WRAP = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15
@@ -73,16 +81,25 @@ def _ending_zeros(x: np.ndarray) -> np.ndarray:
     return np.bitwise_count((x & (~x + np.uint64(1))) - np.uint64(1))
 
 
-def fingerprint(text: str | None) -> str:
-    """The text's tree; a missing text has that of an empty one."""
-    data = np.frombuffer((text or "").encode(), np.uint8)
+def _cuts(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where pieces may start, and how strong a cut each place is."""
     space = _SPACE[data]
     starts = (space[:-1] & ~space[1:]).nonzero()[0] + 1
-    # A word's strength is the number of zero bits that end a hash of the characters before it.
+    weight = np.full(len(starts), 8)
+    lengths = np.diff(np.r_[0, starts, len(data)])
+    if lengths.max() > LONG_WORD:
+        everywhere = np.repeat(lengths > LONG_WORD, lengths)
+        everywhere[0] = False
+        inside = everywhere.copy()
+        inside[starts] = False
+        everywhere[starts] = True
+        starts = everywhere.nonzero()[0]
+        weight = np.where(inside[starts], 1, 8)
+    # A place's strength is the number of zero bits that end a hash of the characters before it.
     before = np.zeros(len(starts), np.uint64)
     for back in range(1, 9):
         before = (before << np.uint64(8)) | data[np.maximum(starts - back, 0)]
-    strength = _ending_zeros(_mixed(before * np.uint64(_BASE)))
+    strength = _ending_zeros(_mixed(before * np.uint64(_BASE))).astype(np.int16)
     again = np.flatnonzero(before[1:] == before[:-1]) + 1
     if len(again):  # in a run of one repeated word, the place in the run decides instead
         place = np.arange(len(starts))
@@ -90,16 +107,36 @@ def fingerprint(text: str | None) -> str:
         first[again] = 0
         place = (place - np.maximum.accumulate(first))[again]
         strength[again] = _ending_zeros(place.astype(np.uint64))
-    cut = max(0, (len(starts) // LEAVES).bit_length() - 1)
-    inner = (strength >= cut).nonzero()[0]
-    coarse = np.ones(len(inner) + 2, bool)
-    coarse[1:-1] = strength[inner] > cut
-    cuts = np.empty(len(inner) + 2, np.int64)
+    strength[weight == 1] -= 3
+    far = np.cumsum(weight)
+    steps = (far - np.maximum.accumulate(np.where(strength >= LEAF, far, 0))) // LONGEST
+    forced = np.flatnonzero(steps[1:] > steps[:-1]) + 1
+    if len(forced):
+        # Near there, the least content before a place decides, so that equal runs are cut alike.
+        chosen = [max(0, i - 31) + int(before[max(0, i - 31):i + 1].argmin()) for i in forced.tolist()]
+        strength[chosen] = LEAF + _ending_zeros(steps[forced].astype(np.uint64))
+    kept = strength >= 0
+    return starts[kept], strength[kept]
+
+
+def fingerprint(text: str | None) -> str:
+    """The text's tree; a missing text has that of an empty one."""
+    data = np.frombuffer((text or "").encode(), np.uint8)
+    starts, strength = _cuts(data)
+    cut = min(LEAF, max(0, (len(starts) // LEAVES).bit_length() - 1))
+    inner = strength >= cut
+    strength = strength[inner]
+    cuts = np.empty(len(strength) + 2, np.int64)
     cuts[0], cuts[1:-1], cuts[-1] = 0, starts[inner], len(data)
     parts = cuts, *_prefixes(data, cuts)
-    root, sections, paragraphs = (_nodes(*(x[own] for x in parts)) for own in ([0, -1], coarse, slice(None)))
-    short = [x.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :3].tobytes().hex() for x in (sections, paragraphs)]
-    return f"{cut}:{root[0]:016x}:{short[0]}:{short[1]}"
+    root = _nodes(*(x[[0, -1]] for x in parts))
+    layers, level, own = [], cut, np.ones(len(cuts), bool)
+    while not layers or len(layers[-1]) > 6:
+        own[1:-1] = strength >= level
+        hashes = _nodes(*(x[own] for x in parts))
+        layers.append(hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :3].tobytes().hex())
+        level += 1 if level < LEAF else 3
+    return f"{cut}:{root[0]:016x}:{':'.join(layers)}"
 
 
 def _layer(hashes: str) -> list[str]:
@@ -107,12 +144,10 @@ def _layer(hashes: str) -> list[str]:
 
 
 def _common_layer(one: str, other: str) -> tuple[list[str], list[str]]:
-    """The finest layer that both trees have, if any."""
+    """The finest layer that both trees have; a text too short for it is one piece there."""
     (cut, _, *layers), (cut2, _, *layers2) = one.split(":"), other.split(":")
-    apart = int(cut2) - int(cut)
-    if abs(apart) > 1:
-        return [], []
-    return _layer(layers[apart != 1]), _layer(layers2[apart != -1])
+    level = max(int(cut), int(cut2))
+    return tuple(_layer(x[min(level - int(c), len(x) - 1)]) for c, x in ((cut, layers), (cut2, layers2)))
 
 
 def likeness(one: str, other: str) -> float:
@@ -128,7 +163,8 @@ def changed_branches(one: str, other: str) -> list[int]:
     if one.split(":")[1] == other.split(":")[1]:
         return []
     a, b = _common_layer(one, other)
-    return [i for i, x in enumerate(a) if x not in set(b)]
+    there = set(b)
+    return [i for i, x in enumerate(a) if x not in there]
 
 
 def edited(text: str, following: str) -> str:

@@ -72,6 +72,26 @@ def test_tree_fingerprints_locate_edits():
     assert merkle.fingerprint(None) == merkle.fingerprint("") != merkle.fingerprint(" ")
 
 
+@pytest.mark.parametrize("n_words", [2_000, 20_000, 100_000])
+def test_scattered_edits_leave_most_branches_of_long_texts(n_words):
+    words = [f"w{i * 7919 % 100_003}" for i in range(n_words)]
+    changed = [f"new{i}" if i % 100 == 50 else w for i, w in enumerate(words)]
+    one, two = (merkle.fingerprint(" ".join(x)) for x in (words, changed))
+    assert 0.75 < merkle.likeness(one, two) < 1
+    assert n_words / 100 / 2 < len(merkle.changed_branches(one, two)) < n_words / 100 * 2
+    part = merkle.fingerprint(" ".join(words[500:700]))
+    assert merkle.likeness(part, one) > 0 and len(merkle.changed_branches(part, one)) <= 3
+
+
+@pytest.mark.parametrize("text", ["".join(chr(0x4E00 + i * i * 7919 % 20_000) for i in range(20_000)), "ab" * 30_000, "a" * 60_000,
+                                  "to be or not " * 5_000, " " * 60_000])
+def test_leaves_stay_small_without_spaces_or_changes(text):
+    one, two = merkle.fingerprint(text), merkle.fingerprint(text[:9_000] + "x" + text[9_000:])
+    n_leaves = len(one.split(":")[2]) // 6
+    assert n_leaves >= len(text.encode()) / 600
+    assert 0.8 < merkle.likeness(one, two) < 1
+
+
 def test_next_documents_across_partitions(spark):
     texts = {i * 3: f"document number {i} " * (i % 7) for i in range(100)}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
