@@ -11,8 +11,8 @@ text hides nothing; and the sum over its telling words over the root of its leng
 sum of chance differences grows. A logistic curve, fitted on texts that the models haven't
 seen, turns evidence into a score from 0 to 1.
 
-Training takes at most ``max_training`` labelled texts, those with the smallest hash of id and
-text. Everything else covers all rows.
+Training takes at most ``max_training`` distinct labelled texts, those with the smallest
+hash. Everything else covers all rows.
 """
 
 from __future__ import annotations
@@ -161,10 +161,13 @@ def _spelling_counts(texts: DataFrame, order: int) -> dict[bytes, tuple[float, f
 def fit(labelled: DataFrame, text: str = "text", toxic: str = "toxic", order: int = ORDER, max_training: int = MAX_TRAINING) -> SpellingModels:
     """Models from texts labelled 1 (toxic) or 0; rows with other labels are left out.
 
-    A fifth of the texts fits the curve, the others the spellings. Without texts of both
+    Copies of a text count once. A fifth of the texts fits the curve, the others the spellings. Without texts of both
     classes nothing is called toxic."""
     rows = labelled.select(F.col(toxic).cast("int").alias("toxic"), F.col(text).alias("text"), F.xxhash64(text).alias("order"))
-    sample = written(rows.where("toxic in (0, 1)").orderBy("order").limit(max_training), "toxicity_training")
+    rows = rows.where("toxic in (0, 1)")
+    chosen = rows.select("order", "toxic").distinct().orderBy("order", "toxic").limit(max_training)
+    sample = rows.join(F.broadcast(chosen), ["order", "toxic"], "left_semi").groupBy("order", "toxic").agg(F.min("text").alias("text"))
+    sample = written(sample, "toxicity_training")
     models = SpellingModels(_spelling_counts(sample.where("pmod(order, 5) <> 0"), order), order)
 
     def evidence(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -79,6 +79,16 @@ def test_toxicity_without_labels_or_texts(spark):
     assert len(out) == 4 and all(r["toxicity"] < 0.5 for r in out)
 
 
+def test_copies_leave_room_for_other_labelled_texts(spark):
+    rows = [(f"{'awful nasty' if i % 2 else 'kind gentle'} words number {i}", i % 2) for i in range(60)]
+    labelled = spark.createDataFrame(rows, "text string, toxic int")
+    first = labelled.orderBy(F.xxhash64("text")).limit(1)
+    crowded = labelled.union(first.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(100)))).drop("n"))
+    docs = spark.createDataFrame([("nasty awful",), ("gentle kind",)], "text string")
+    even, got = ([r["toxicity"] for r in toxicity.with_toxicity(docs, toxicity.fit(x, max_training=60)).collect()] for x in (labelled, crowded))
+    assert got == pytest.approx(even) and got[0] > 0.5 > got[1]
+
+
 # The addresses and numbers below are made up for the test.
 def test_patterns():
     text = "write to jo.doe+x@mail.example.org or 10.0.0.255, not 10.0.0.256; card 4539 5787 6362 1486, call +1 (487) 555-7209."
