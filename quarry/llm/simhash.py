@@ -186,6 +186,20 @@ def _links_by_flips(prints: DataFrame, max_bits: int) -> DataFrame:
     return flipped(far).join(centres, "value").where("a <> b").select("a", "b").distinct()
 
 
+def _grouped(docs: DataFrame, doc_id: str, text: str, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
+             max_bucket: int = MAX_BUCKET) -> DataFrame:
+    """Each row's ``doc_id``, ``text_hash``, ``fingerprint``, ``component`` and ``component_id``."""
+    own = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
+    own = written(with_fingerprint(own, "text", shingle_words), "fingerprints")
+    prints = own.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    groups = connected_components(fingerprint_links(prints.select("fingerprint"), max_bits, max_bucket))
+    labelled = prints.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
+    firsts = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    labels = written(labelled.join(firsts, "component").select("fingerprint", "component", "component_id"), "fingerprint_groups")
+    return own.join(labels, "fingerprint")
+
+
 def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                      shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
                      max_bucket: int = MAX_BUCKET) -> DataFrame:
@@ -195,31 +209,25 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     ``component_id``, the smallest id in the group, its own included. Missing and empty texts
     have fingerprint zero and are linked like any other; missing ids are passed over for the
     smallest (null where a group has no other); repeated rows are in the same group."""
-    own = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    own = written(with_fingerprint(own, "text", shingle_words), "fingerprints")
-    prints = own.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    groups = connected_components(fingerprint_links(prints.select("fingerprint"), max_bits, max_bucket))
-    labelled = prints.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
-    firsts = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labels = written(labelled.join(firsts, "component").select("fingerprint", "component_id"), "fingerprint_groups")
-    return own.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _grouped(docs, doc_id, text, shingle_words, max_bits, max_bucket).select("doc_id", "fingerprint", "component_id")
 
 
 def without_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """``docs`` with one document of each group: the one with the smallest id.
 
-    Of rows that repeat this id, one stays. Columns and texts are unchanged."""
-    groups = near_copy_groups(docs, doc_id, text, **options)
-    kept = groups.where("doc_id <=> component_id").groupBy(F.col("doc_id").alias("_kept_id")).agg(
-        F.count(F.lit(1)).alias("_rows"))
-    kept = written(kept, "kept_ids")
-    same = docs[doc_id].eqNullSafe(kept["_kept_id"])
+    Of a group's rows that share this id, the one with the smallest text hash stays. Documents of
+    different groups stay even if they share an id or have none. Columns and texts are unchanged."""
+    rows = _grouped(docs, doc_id, text, **options).where("doc_id <=> component_id")
+    rows = rows.groupBy("component", "doc_id", "text_hash").agg(F.count(F.lit(1)).alias("rows"))
+    kept = rows.groupBy("component").agg(F.min(F.struct("doc_id", "text_hash", "rows")).alias("kept")).select(
+        F.col("kept.doc_id").alias("_kept_id"), F.col("kept.text_hash").alias("_kept_hash"), F.col("kept.rows").alias("_rows"))
+    kept = written(kept, "kept_rows")
+    same = docs[doc_id].eqNullSafe(kept["_kept_id"]) & (F.xxhash64(docs[text]) == kept["_kept_hash"])
     once = docs.join(kept.where("_rows = 1"), same, "left_semi")
     often = kept.where("_rows > 1")
     if often.isEmpty():
         return once
-    return once.union(docs.join(often, same, "left_semi").dropDuplicates([doc_id]))
+    return once.union(docs.join(often, same, "left_semi").dropDuplicates([doc_id, text]))
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
