@@ -25,3 +25,8 @@ def written(df: DataFrame, job: str) -> DataFrame:
 def split_words(text: str | None) -> list[bytes]:
     """The words of a text: ASCII letters lower-cased, cut at ASCII white space."""
     return (text or "").encode().lower().split()
+
+
+def unused_name(df: DataFrame) -> str:
+    """A column name that ``df`` doesn't have."""
+    return max(df.columns, key=len, default="") + "_"
