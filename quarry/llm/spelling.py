@@ -38,6 +38,8 @@ MIN_CHARS = 5
 MIN_COUNT = 3
 #: Sizes of grams, end marks included.
 SHORTEST, LONGEST = 2, 8
+#: Characters from which a word counts as long.
+LONG = 32
 #: Words whose comparison makes one task. Few bytes take long here, so tasks can't go by size.
 WORDS_PER_TASK = 10_000
 #: Words a list may hold before its gram counts as frequent, unless the dictionary would outgrow MAX_GRAMS.
@@ -97,6 +99,22 @@ def decompose(word: str, frequent: dict[str, int], longest: int) -> list[tuple[i
     return out if (i, n) in out else [*out, (i, n)]
 
 
+def _shared_with_near(word: str, shorter: int, first: int, end: int) -> Iterator[str]:
+    """Strings of which any near word has one too, if places ``first`` to ``end`` are the same in both.
+
+    They are the word without one character. Long words give their two halves instead: one of
+    them is free of the edit, and hardly any other word has it."""
+    if shorter >= LONG:
+        yield f"{word[:shorter // 2]}-"
+        yield f"-{word[-(shorter // 2):]}"
+        return
+    if len(word) == shorter:
+        yield word
+    for k in range(len(word)):
+        if not first <= k + 1 < end:
+            yield word[:k] + word[k + 1:]
+
+
 def signature(word: str, shorter: int, frequent: dict[str, int]) -> tuple[set[int], int, int]:
     """How to find the words near ``word`` if the shorter of both has ``shorter`` characters.
 
@@ -110,19 +128,13 @@ def signature(word: str, shorter: int, frequent: dict[str, int]) -> tuple[set[in
         change[j] -= 1
     affected = max(list(accumulate(change))[1:-2])
     rarest = sorted((frequent.get(marked[i:j], 0), marked[i:j], i, j) for i, j in grams)
-    keys, bits = set(), 0
+    bits = 0
     for _, gram, _, _ in rarest:
         bits |= 1 << crc32(gram.encode()) % 64
     listed = {gram for _, gram, _, _ in rarest[:affected + 1]}
-    for n, gram, i, j in rarest:
-        if gram not in listed:
-            continue
-        if not n:
-            keys.add(f"{shorter} {gram}")
-            continue
-        if len(word) == shorter:
-            keys.add(f"{shorter}:{word}")
-        keys.update(f"{shorter}:{marked[1:k]}{marked[k + 1:-1]}" for k in range(1, len(word) + 1) if not i <= k < j)
+    keys = {f"{shorter} {gram}" for n, gram, _, _ in rarest if not n and gram in listed}
+    if frequents := [(i, j) for n, gram, i, j in rarest if n and gram in listed]:
+        keys.update(f"{shorter}:{k}" for k in _shared_with_near(word, shorter, max(i for i, _ in frequents), min(j for _, j in frequents)))
     return {xxhash.xxh3_64_intdigest(k) - (1 << 63) for k in keys}, affected, bits - (bits >> 63 << 64)
 
 
