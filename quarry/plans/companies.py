@@ -29,6 +29,7 @@ from quarry.operators.documents import (
 )
 from quarry.operators.ordering import ranked_top, top_per_group
 from quarry.sources.jsonlines import read_json_lines, write_json_lines
+from quarry.operators.search import ranked_search
 from quarry.sources.tables import read_table
 from quarry.workspace import fresh_dir
 
@@ -417,3 +418,24 @@ SELECT _id, name, category_code FROM company_docs
 WHERE category_code IS DISTINCT FROM 'web'
   AND NOT coalesce(list_contains(list_transform(offices, lambda o: o.country_code), 'USA'), false)
 """
+
+
+SEARCH_WORDS = ["silver", "harbor", "night"]
+
+
+def company_search_ranking(spark: SparkSession, data_dir: str, words: list[str] = SEARCH_WORDS) -> DataFrame:
+    """Companies whose description has any of ``words``, with a relevance score."""
+    docs = read_table(spark, data_dir, "company_docs").select("_id", "name", "description")
+    return ranked_search(docs, "_id", "description", words).select("_id", "name", "n_matched", "score")
+
+
+COMPANY_SEARCH_RANKING_SQL = """
+WITH t AS (SELECT _id, name, regexp_extract_all(lower(description), '[\\p{L}\\p{N}]+') AS terms FROM company_docs),
+d AS (SELECT *, len(terms) AS size FROM t WHERE len(terms) > 0),
+w AS (SELECT unnest(['silver', 'harbor', 'night']) AS word),
+f AS (SELECT _id, name, size, word, len(list_filter(terms, lambda x: x = word)) AS f FROM d CROSS JOIN w),
+n AS (SELECT word, count(*) FILTER (WHERE f > 0) AS n, count(*) AS texts, avg(size) AS mean_size FROM f GROUP BY word)
+SELECT _id, name, CAST(count(*) AS INTEGER) AS n_matched,
+       sum(ln(1 + (texts - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * size / mean_size))) AS score
+FROM f JOIN n USING (word) WHERE f > 0 GROUP BY _id, name
+"""

@@ -13,7 +13,9 @@ from quarry.functions.cleaning import clean_channel, clean_label, parse_mixed_da
 from quarry.operators.apply import apply_rows, apply_scalar
 from quarry.operators.relational import map_values, replace_values, rows_missing_any, union_distinct
 from quarry.plans.retail import CLEAN_CHANNEL_SQL, SALE_DATE_SQL, TXN_COLUMNS
-from quarry.sources.tables import read_table
+from quarry.sources.loads import PartitionLoads
+from quarry.sources.tables import read_table, written_by_outcome
+from quarry.workspace import fresh_dir
 
 AMOUNTS = ["rate", "tax", "total_amt"]
 STORE_CODES = {"e-Shop": 1, "TeleShop": 2, "MBR": 3, "Flagship store": 4}
@@ -30,6 +32,38 @@ SELECT {", ".join(TXN_COLUMNS)} FROM shop_extract_a UNION SELECT {", ".join(TXN_
 """
 
 
+def shop_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load two overlapping extracts into one table of lines by sale day; the later one replaces
+    the days it has. Returns each day's source, lines and amount.
+
+    Lines without a readable sale day are written apart with a reason and never loaded."""
+    base = fresh_dir(spark, "shop_daily_refresh")
+    table = PartitionLoads(spark, f"{base}/lines", "sale_day")
+    for source in "ab":
+        table.replace(extract_by_day(read_table(spark, data_dir, f"shop_extract_{source}"), source, f"{base}/extract_{source}"))
+    return table.read().groupBy("sale_day").agg(
+        F.first("source").alias("source"), F.count(F.lit(1)).alias("n_lines"), F.sum("total_amt").alias("total_amt"))
+
+
+def extract_by_day(extract: DataFrame, source: str, path: str) -> DataFrame:
+    """An extract's distinct lines with their ``sale_day`` and ``source``, ready to load.
+
+    All lines are written below ``path``, those without a readable day apart from the others."""
+    lines = extract.select(*TXN_COLUMNS).distinct().withColumns({
+        "sale_day": parse_mixed_date(F.col("tran_date")), "source": F.lit(source)})
+    reason = F.when(F.col("sale_day").isNull(), F.lit("no readable sale day"))
+    return written_by_outcome(lines.withColumn("reason", reason), path)[0]
+
+
+SHOP_DAILY_REFRESH_SQL = f"""
+WITH a AS (SELECT DISTINCT {", ".join(TXN_COLUMNS)} FROM shop_extract_a), b AS (SELECT DISTINCT {", ".join(TXN_COLUMNS)} FROM shop_extract_b),
+l AS (SELECT *, 'a' AS source FROM a UNION ALL SELECT *, 'b' FROM b),
+d AS (SELECT *, CAST({SALE_DATE_SQL.format(c="tran_date")} AS DATE) AS sale_day FROM l)
+SELECT sale_day, source, count(*) AS n_lines, sum(total_amt) AS total_amt FROM d WHERE sale_day IS NOT NULL
+GROUP BY sale_day, source QUALIFY source = max(source) OVER (PARTITION BY sale_day)
+"""
+
+
 def txn_missing_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction lines that lack any of their amounts."""
     return rows_missing_any(read_table(spark, data_dir, "retail_txns"), AMOUNTS)

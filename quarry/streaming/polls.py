@@ -1,9 +1,11 @@
 """Streaming ingestion of poller logs and hourly sales over the readings.
 
-``ingest_poll_logs`` reads landed files of log lines as a stream and appends the lines to an
-exactly-once batch log, with progress in the stream checkpoint. A block may be cut between
-files or batches, so lines get their block's time when the log is read, over all committed
-lines (``poll_readings``).
+``ingest_poll_logs`` reads landed files of log lines as a stream. Each batch parses its lines and
+appends the readings, and the lines that are none, to exactly-once batch logs. A reading takes its
+time from the date line before it, which may have come in an earlier batch, so every log file has
+a state: how far it has come without a gap, its last date line up to there, and the lines beyond
+the first gap, which wait until it is filled. ``poll_readings`` returns what was appended, and
+lines still waiting with the time known for them so far.
 
 ``hourly_sales`` reads readings as a second stream and appends each batch's sums per UTC hour of
 event time. The final totals add these up (``hourly_totals``), so a reading counts once however
@@ -12,51 +14,99 @@ late it comes. The stream's watermark only reports how far event time has got.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.plans.polls import LOG_LINES_SQL
-from quarry.sources.logs import parse_poll_log
+from quarry.sources.logs import READING_COLUMNS, date_line_instant, parse_poll_log, tag_log_lines
 from quarry.sources.tables import stream_path
 from quarry.streaming.batchlog import BatchLog
 from quarry.workspace import fresh_dir
 
 READING_SCHEMA = "host string, file string, line_no int, ts timestamp, product string, sales int"
 LINE_SCHEMA = "file string, line_no int, line string"
+LINE = ["file", "line_no", "line"]
+STATE_SCHEMA = ("file string, upto int, date_line struct<line_no int, line string>, "
+                "waiting array<struct<line_no int, line string>>")
 HOURLY_SCHEMA = "window_start timestamp, product string, host string, sales bigint, readings bigint"
 
 
+class PollLog:
+    """The tables below ``out`` that the ingestion appends to."""
+
+    def __init__(self, spark: SparkSession, out: str):
+        self.readings = BatchLog(spark, f"{out}/readings")
+        self.rejected = BatchLog(spark, f"{out}/rejected")
+        self.states = BatchLog(spark, f"{out}/states")
+
+    def state(self, before: int | None = None) -> DataFrame:
+        """Every log file's state, or what it was before a batch."""
+        states = self.states.read(STATE_SCHEMA)
+        if before is not None:
+            states = states.where(F.col("batch") < before)
+        return states.groupBy("file").agg(F.max_by(F.struct("upto", "date_line", "waiting"), "batch").alias("s")).select("file", "s.*")
+
+    def append(self, batch: DataFrame, batch_id: int) -> None:
+        """Parse a batch's lines together with the lines that waited for them.
+
+        One log file covers one day, which bounds its window and its waiting lines. A batch that
+        is repeated after a crash starts from the same state and skips the tables it has written."""
+        lines = batch.select(*LINE)
+        state = self.state(before=batch_id).join(lines.select("file").distinct(), "file", "left_semi")
+        lines = lines.union(state.select("file", F.inline("waiting")))
+        known = lines.join(state.select("file", "upto", "date_line"), "file", "left").withColumn("upto", F.coalesce("upto", F.lit(0)))
+        place = F.row_number().over(Window.partitionBy("file").orderBy("line_no"))
+        known = known.withColumn("settled", F.col("line_no") - place == F.col("upto")).persist()
+        try:
+            settled = known.where("settled").select(*LINE)
+            tagged = tag_log_lines(settled.union(_date_lines(state)))
+            self.readings.write(tagged.where("reason is null").select(*READING_COLUMNS), batch_id)
+            self.rejected.write(tagged.where("reason is not null").select(*LINE, "reason"), batch_id)
+            is_date = F.col("settled") & date_line_instant(F.col("line")).isNotNull()
+            self.states.write(known.groupBy("file").agg(
+                F.coalesce(F.max(F.when(F.col("settled"), F.col("line_no"))), F.first("upto")).alias("upto"),
+                F.coalesce(F.max(F.when(is_date, F.struct("line_no", "line"))), F.first("date_line")).alias("date_line"),
+                F.collect_list(F.when(~F.col("settled"), F.struct("line_no", "line"))).alias("waiting")), batch_id)
+        finally:
+            known.unpersist()
+
+
+def _date_lines(state: DataFrame) -> DataFrame:
+    return state.where("date_line is not null").select("file", "date_line.line_no", "date_line.line")
+
+
 def start_poll_ingestion(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int = 1,
                          every: str | None = "1 minute"):
     """Start the ingestion stream and return the running ``StreamingQuery``.
 
     With ``every`` the stream polls the landing folder on that processing-time trigger
     (as a minute-by-minute poller would be collected); with ``every=None`` it processes
-    what has landed and stops. Lines go to the batch log ``out``; progress is kept in
+    what has landed and stops. Readings go to tables below ``out``; progress is kept in
     ``checkpoint``, so a restart resumes there. ``landing`` is a folder or one file.
     """
-    lines = BatchLog(spark, out)
     stream = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
-    writer = stream.writeStream.foreachBatch(lines.write).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(PollLog(spark, out).append).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def ingest_poll_logs(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int = 1) -> BatchLog:
-    """Run the ingestion stream until every landed file is processed; return the log of lines."""
+def ingest_poll_logs(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int = 1) -> PollLog:
+    """Run the ingestion stream until every landed file is processed; return its tables."""
     start_poll_ingestion(spark, landing, out, checkpoint, files_per_batch, every=None).awaitTermination()
-    return BatchLog(spark, out)
+    return PollLog(spark, out)
 
 
-def poll_readings(lines: BatchLog) -> tuple[DataFrame, DataFrame]:
-    """The readings and the quarantined lines among all committed lines."""
-    return parse_poll_log(lines.read(LINE_SCHEMA).drop("batch"))
+def poll_readings(log: PollLog) -> tuple[DataFrame, DataFrame]:
+    """The appended readings and quarantined lines, and those among lines still waiting."""
+    state = log.state()
+    readings, rejected = parse_poll_log(state.select("file", F.inline("waiting")).union(_date_lines(state)))
+    return (log.readings.read(READING_SCHEMA).drop("batch").union(readings),
+            log.rejected.read(f"{LINE_SCHEMA}, reason string").drop("batch").union(rejected))
 
 
 def stream_poll_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incrementally ingest the poller log table as a stream; returns the readings table."""
     base = fresh_dir(spark, "stream_poll_append")
-    lines = ingest_poll_logs(spark, stream_path(data_dir, "poll_log"), f"{base}/lines", f"{base}/checkpoint")
-    return poll_readings(lines)[0]
+    return poll_readings(ingest_poll_logs(spark, stream_path(data_dir, "poll_log"), f"{base}/polls", f"{base}/checkpoint"))[0]
 
 
 def hourly_sales(spark: SparkSession, readings: str, out: str, checkpoint: str, late_by: str = "6 hours",

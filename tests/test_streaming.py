@@ -36,7 +36,8 @@ def _land(df, folder, key, parts):
     return paths
 
 
-def test_poll_ingest_survives_restart_and_replay(spark, monkeypatch):
+@pytest.mark.parametrize("table", ["readings", "states"])
+def test_poll_ingest_survives_restart_and_replay(spark, monkeypatch, table):
     src = os.path.join(data_root(), "sf0.01")
     lines = spark.read.parquet(f"{src}/poll_log.parquet")
     work = tempfile.mkdtemp(prefix="poll-stream-")
@@ -59,9 +60,9 @@ def test_poll_ingest_survives_restart_and_replay(spark, monkeypatch):
     state = {"failed": False}
 
     def flaky(self, df, batch_id):
-        if self.root == out and not state["failed"]:  # data written, but no commit marker
+        if self.root == f"{out}/{table}" and not state["failed"]:  # data written, but no commit marker
             state["failed"] = True
-            df.write.parquet(f"{out}/data/batch={batch_id}/attempt=crashed")
+            df.write.parquet(f"{self.root}/data/batch={batch_id}/attempt=crashed")
             raise RuntimeError("simulated crash")
         real_write(self, df, batch_id)
 
@@ -119,7 +120,7 @@ def test_continuous_ingestion_picks_up_new_files(spark, small_dir):
         q.processAllAvailable()
     finally:
         q.stop()
-    got = spolls.poll_readings(BatchLog(spark, os.path.join(work, "out")))[0]
+    got = spolls.poll_readings(spolls.PollLog(spark, os.path.join(work, "out")))[0]
     assert_same(got, duck(small_dir), polls.BLOCK_LOG_SCAN_SQL)
 
 
@@ -142,3 +143,21 @@ def test_readings_a_day_late_count_after_a_restart(spark):
         updates = spolls.hourly_sales(spark, f"{work}/readings", f"{work}/hourly", f"{work}/checkpoint")
     got = {str(r["window_start"]): (r["total_sales"], r["n_readings"]) for r in spolls.hourly_totals(updates).collect()}
     assert sorted(got.values()) == [(2, 1), (4, 2)]
+
+
+def test_blocks_cut_between_batches_are_appended_when_complete(spark):
+    """Made-up lines of one log file that arrive in pieces, the middle one last, and one that never comes."""
+    lines = ["arc100 : 9", "Mon May  1 09:30:01 UTC 2023", "arc100 : 1", "arc200 : 2", "Mon May  1 09:31:01 UTC 2023",
+             "arc100 : 3", "arc200 : 4", "missing", "arc300 : 5"]
+    work = tempfile.mkdtemp(prefix="cut-blocks-")
+    appended = []
+    for piece in ([0, 1, 2], [5, 6, 8], [3, 4]):
+        rows = [("host/may01", i + 1, lines[i]) for i in piece]
+        spark.createDataFrame(rows, spolls.LINE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{work}/landing")
+        log = spolls.ingest_poll_logs(spark, f"{work}/landing", f"{work}/out", f"{work}/checkpoint")
+        appended.append(sorted(r["sales"] for r in log.readings.read(spolls.READING_SCHEMA).collect()))
+    assert appended == [[1], [1], [1, 2, 3, 4]]
+    readings, rejected = spolls.poll_readings(log)
+    got = sorted((r["sales"], r["ts"].minute) for r in readings.collect())
+    assert got == [(1, 30), (2, 30), (3, 31), (4, 31), (5, 31)]
+    assert [(r["line_no"], r["reason"]) for r in rejected.collect()] == [(1, "before the first date line")]
