@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from quarry.operators.features import hash_fold, hash_split
 from quarry.operators.metrics import prediction_residuals, regression_metrics
 from quarry.operators.profiling import gaussian_kde, histogram_2d
+from quarry.operators.rolling import neighbours, trailing_means
 from quarry.functions.time import utc_day
 from quarry.sources.candles import CANDLE_COLUMNS, CANDLE_KEY, latest_candles, latest_fetches, tag_candles
 from quarry.sources.tables import read_table, written_by_outcome
@@ -260,3 +261,37 @@ def candle_close_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     model = LinearRegression(featuresCol="features", labelCol=LABEL, solver="normal", regParam=0.0).fit(rows)
     found = [("intercept", float(model.intercept)), *zip(terms, map(float, model.coefficients))]
     return spark.createDataFrame(found, "term string, coefficient double")
+
+
+HOUR_MS = 3_600_000
+
+
+def candle_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candle's mean close price over the last day and the last week."""
+    candles = typed_candles(spark, data_dir).select(*CANDLE_KEY, "close")
+    spans = {"avg_day": 24 * HOUR_MS, "avg_week": 168 * HOUR_MS}
+    return trailing_means(candles, ["symbol", "interval"], F.unix_millis("open_time"), "close", spans)
+
+
+CANDLE_MOVING_AVERAGES_SQL = TYPED_CANDLES_SQL + """
+SELECT symbol, "interval", open_time, close,
+       avg(close) OVER (w RANGE BETWEEN 86399999 PRECEDING AND CURRENT ROW) AS avg_day,
+       avg(close) OVER (w RANGE BETWEEN 604799999 PRECEDING AND CURRENT ROW) AS avg_week
+FROM cdl WINDOW w AS (PARTITION BY symbol, "interval" ORDER BY epoch_ms(open_time))
+"""
+
+
+def candle_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of hours between two hourly candles of a symbol that no usable fetch covers."""
+    hourly = typed_candles(spark, data_dir).where("interval = '1h'")
+    pairs = neighbours(hourly, ["symbol"], F.unix_millis("open_time")).where(F.col("after") - F.col("before") > HOUR_MS)
+    return pairs.select("symbol", F.timestamp_millis("before").alias("last_before"), F.timestamp_millis("after").alias("first_after"),
+                        F.expr(f"(after - before - 1) div {HOUR_MS}").alias("n_missing"))
+
+
+CANDLE_GAP_REPORT_SQL = TYPED_CANDLES_SQL + """,
+g AS (SELECT symbol, lag(open_time) OVER (PARTITION BY symbol ORDER BY open_time) AS last_before, open_time AS first_after
+      FROM cdl WHERE "interval" = '1h')
+SELECT *, (epoch_ms(first_after) - epoch_ms(last_before) - 1) // 3600000 AS n_missing
+FROM g WHERE epoch_ms(first_after) - epoch_ms(last_before) > 3600000
+"""

@@ -1,5 +1,6 @@
 import os
 
+import numpy as np
 import pytest
 
 from quarry.plans import candles
@@ -11,6 +12,7 @@ CASES = [
     (candles.candle_change_pct, candles.CANDLE_CHANGE_PCT_SQL),
     (candles.candle_daily_bars, candles.CANDLE_DAILY_BARS_SQL),
     (candles.candle_return_volume_grid, candles.CANDLE_RETURN_VOLUME_GRID_SQL),
+    (candles.candle_gap_report, candles.CANDLE_GAP_REPORT_SQL),
     (candles.candle_melt, candles.CANDLE_MELT_SQL),
     (candles.change_density, candles.CHANGE_DENSITY_SQL),
     (candles.naive_close_metrics, candles.NAIVE_CLOSE_METRICS_SQL),
@@ -25,6 +27,16 @@ def test_matches_sql(spark, small_dir, odd_dir, job, sql, which):
     assert_same(job(spark, d), duck(d), sql)
 
 
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_moving_averages_match_sql(spark, small_dir, odd_dir, which):
+    """Compared within a tolerance: means of prices with 8 decimals often end in a five, which rounding would split."""
+    d = small_dir if which == "small" else odd_dir
+    got = candles.candle_moving_averages(spark, d).toPandas().sort_values(["symbol", "interval", "open_time"])
+    want = duck(d).execute(candles.CANDLE_MOVING_AVERAGES_SQL).df().sort_values(["symbol", "interval", "open_time"])
+    assert list(got) == list(want) and (got.iloc[:, :3].to_numpy() == want.iloc[:, :3].to_numpy()).all()
+    assert np.allclose(got.iloc[:, 3:].to_numpy(float), want.iloc[:, 3:].to_numpy(float), rtol=1e-11, atol=0)
+
+
 def _candle_count(d):
     return duck(d).execute(candles.CANDLE_INGEST_SQL.replace("SELECT * FROM cdl", "SELECT count(*) FROM cdl")).fetchone()[0]
 
