@@ -16,7 +16,7 @@ import struct
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -187,7 +187,10 @@ def decoded(docs: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", dat
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         piece = shared.value.coder().pieces().__getitem__
         for some in _slices(parts):
-            texts = [b"".join(map(piece, own or ())) for own in some.column(at).to_pylist()]
+            own = some.column(at)
+            ends = np.cumsum([0, *own.value_lengths().fill_null(0).to_pylist()]).tolist()
+            found = list(map(piece, own.flatten().to_numpy().tolist()))
+            texts = [b"".join(found[i:j]) for i, j in pairwise(ends)]
             yield pa.RecordBatch.from_arrays([*some.columns[:at], pa.array(texts, pa.binary())], [*rest, data])
 
     schema = T.StructType([*docs.select(*rest).schema.fields, T.StructField(data, T.BinaryType())])
