@@ -13,4 +13,7 @@ that applies the operator to a folder of tables:
 * ``line_dedup``      repeated lines dropped through a sharded minimal perfect hash
 * ``mixing``          documents sampled so that sources meet target shares
 * ``merkle``          tree fingerprints that show where two texts differ
+* ``spelling``        words one edit apart grouped through variable-length grams
+* ``periodic_runs``   stretches that repeat themselves, found with synchronising sets
+* ``byte_bpe``        texts to the ids of a byte-level BPE vocabulary and back
 """
