@@ -61,7 +61,7 @@ def patterns(text: str) -> list[Span]:
         out.append((m.start(), 0, m.end()))
         at = m.end()
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        if all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split("."))):
             out.append((m.start(), 1, m.end()))
     for kind, pattern, least, most in ((2, _CARD, 14, 19), (3, _PHONE, 10, 15)):
         for m in pattern.finditer(text) if kind == 2 or "+" in text else ():
