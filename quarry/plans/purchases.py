@@ -40,8 +40,9 @@ def shop_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     base = fresh_dir(spark, "shop_daily_refresh")
     table = PartitionLoads(spark, f"{base}/lines", "sale_day")
     for source in "ab":
-        table.replace(extract_by_day(read_table(spark, data_dir, f"shop_extract_{source}"), source, f"{base}/extract_{source}"))
-    return table.read().groupBy("sale_day").agg(
+        lines = extract_by_day(read_table(spark, data_dir, f"shop_extract_{source}"), source, f"{base}/extract_{source}")
+        table.replace(lines)
+    return table.read(lines.schema).groupBy("sale_day").agg(
         F.first("source").alias("source"), F.count(F.lit(1)).alias("n_lines"), F.sum("total_amt").alias("total_amt"))
 
 

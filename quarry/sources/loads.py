@@ -14,6 +14,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 class PartitionLoads:
@@ -42,12 +43,13 @@ class PartitionLoads:
         covered.select(self.by, F.lit(load).alias("load"), F.lit(attempt).alias("attempt")).coalesce(1).write.parquet(
             f"{self.root}/markers/{load}")
 
-    def read(self) -> DataFrame:
-        """The rows of every partition value's last load."""
+    def read(self, schema: StructType) -> DataFrame:
+        """The rows of every partition value's last load. ``schema`` is that of the loaded rows."""
         markers = self._markers()
         if markers is None:
             raise ValueError(f"nothing is loaded in {self.root}")
         last = markers.groupBy(self.by).agg(F.max_by("attempt", "load").alias("attempt"))
-        rows = self.spark.read.option("basePath", f"{self.root}/data").parquet(f"{self.root}/data")
+        full = StructType([*schema.fields, StructField("attempt", StringType())])
+        rows = self.spark.read.schema(full).option("basePath", f"{self.root}/data").parquet(f"{self.root}/data")
         # A join on partition columns: folders of replaced and broken loads are not scanned.
-        return rows.join(last, [self.by, "attempt"], "left_semi").drop("attempt")
+        return rows.join(last, [self.by, "attempt"], "left_semi").select(*schema.names)

@@ -3,6 +3,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quarry.operators.search import ranked_search
 from quarry.plans import candles, companies, purchases, reviews
@@ -46,11 +47,13 @@ def test_verdicts_are_predicted_better_than_the_commonest(spark):
 def test_loads_replace_the_days_they_cover(spark, tmp_path, monkeypatch):
     table = PartitionLoads(spark, str(tmp_path / "table"), "day")
 
+    schema = StructType.fromDDL("day date, n int")
+
     def load(*rows):
-        table.replace(spark.createDataFrame([(dt.date(2024, 1, day), n) for day, n in rows], "day date, n int"))
+        table.replace(spark.createDataFrame([(dt.date(2024, 1, day), n) for day, n in rows], schema))
 
     def stored():
-        return sorted((r["day"].day, r["n"]) for r in table.read().collect())
+        return sorted((r["day"].day, r["n"]) for r in table.read(schema).collect())
 
     load((1, 10), (2, 20), (2, 21))
     load((2, 30), (3, 31))
