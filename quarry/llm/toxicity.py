@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import documents, split_words, written
+from quarry.llm.common import documents, split_words, unused_name, written
 from quarry.sources.tables import read_table
 
 ORDER = 5
@@ -182,24 +182,36 @@ def fit(labelled: DataFrame, text: str = "text", toxic: str = "toxic", order: in
     return models
 
 
-def with_toxicity(docs: DataFrame, models: SpellingModels, text: str = "text") -> DataFrame:
-    """``docs`` with ``toxicity``, a score from 0 to 1; a missing text scores as an empty one."""
+def with_toxicity(docs: DataFrame, models: SpellingModels, text: str = "text", score: str = "toxicity") -> DataFrame:
+    """``docs`` with the column ``score``, from 0 to 1; a missing text scores as an empty one.
+
+    A column of ``docs`` with that name is replaced."""
     shared = docs.sparkSession.sparkContext.broadcast(models)
-    rest = [c for c in docs.columns if c != "toxicity"]
+    rest = [c for c in docs.columns if c != score]
     at = rest.index(text)
 
     def scores(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for part in parts:
             found = pa.array([model.score(model.evidence(t.as_py())) for t in part.column(at)], pa.float64())
-            yield pa.RecordBatch.from_arrays([*part.columns, found], [*rest, "toxicity"])
+            yield pa.RecordBatch.from_arrays([*part.columns, found], [*rest, score])
+
+    return docs.select(*rest).mapInArrow(scores, docs.select(*rest, F.lit(0.0).cast("double").alias(score)).schema)
 
-    return docs.select(*rest).mapInArrow(scores, docs.select(*rest, F.lit(0.0).cast("double").alias("toxicity")).schema)
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_training: int = MAX_TRAINING) -> DataFrame:
+    """(``doc_id``, ``text``, ``toxic``): the ``max_training`` distinct labelled texts with the smallest hash.
 
-def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    own = labels.where("toxic is not null").groupBy(F.col("doc_id").alias("_id")).agg(F.max("toxic").alias("toxic"))
-    return docs.select("doc_id", "text").join(own, F.col("doc_id") == F.col("_id")).select("doc_id", "text", "toxic")
+    They are chosen by id, label and text hash alone; only the texts chosen leave their scan.
+    An id with several labels has the largest; documents without an id or a label of 0 or 1 are left out."""
+    own = labels.select(F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
+    own = own.groupBy("_id").agg(F.max("toxic").alias("toxic"))
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("_order"))
+    chosen = hashed.join(own, hashed["doc_id"] == own["_id"]).groupBy("_order", "toxic").agg(F.min("_id").alias("_id"))
+    chosen = written(chosen.orderBy("_order", "toxic").limit(max_training), "toxicity_choice")
+    texts = docs.select("doc_id", "text").join(
+        F.broadcast(chosen), (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_order")))
+    return written(texts.select("doc_id", "text", "toxic"), "labelled_texts")
 
 
 def _held_out(doc_id: Column) -> Column:
@@ -209,7 +221,7 @@ def _held_out(doc_id: Column) -> Column:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of all documents; labels of a fifth of them, chosen by id, are never learnt from."""
     docs = documents(spark, data_dir)
-    labelled = _labelled(docs, read_table(spark, data_dir, "labels")).where(~_held_out(F.col("doc_id")))
+    labelled = labelled_texts(docs.where(~_held_out(F.col("doc_id"))), read_table(spark, data_dir, "labels"))
     scores = with_toxicity(docs.select("doc_id", "text"), fit(labelled))
     return scores.select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
@@ -217,4 +229,5 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those called toxic by models that learn from their labels."""
-    return with_toxicity(docs, fit(_labelled(docs, labels))).where("toxicity < 0.5").select(*docs.columns)
+    score = unused_name(docs)
+    return with_toxicity(docs, fit(labelled_texts(docs, labels)), score=score).where(F.col(score) < 0.5).select(*docs.columns)
