@@ -5,14 +5,16 @@
 no source is above its limit.
 
 **Sampling.** A source that takes 2.3 times its words gets two certain copies of every
-document, and the rest, here 0.3, is its documents' chance of one more. The rest is drawn by
-Pareto order sampling: each document gets a random number ``u``, and documents are ranked by
-the odds of ``u`` over the odds of their chance. Those ranked first are taken up to the
-source's remaining words. One document closes the gap if that brings the total nearer.
+document. The rest, here 0.3 of its words, is drawn by Pareto order sampling. A document's chance
+of one more copy grows with the root of its size, so that longer texts are repeated first. Each
+document gets a random number ``u``, and documents are ranked by the odds of ``u`` over the odds of
+their chance. Those ranked first are taken up to the source's remaining words. One document closes
+the gap if that brings the total nearer.
 
 The random numbers are hashes of the rows, so repeated runs agree whatever the partitioning.
 The cut in the ranking is found from sums over bins, then exactly within one bin; no source is
-sorted as a whole.
+sorted as a whole. Each row's copies then follow from its own hash and size and its source's cut,
+so the documents are joined to one row a source and never shuffled.
 """
 
 from __future__ import annotations
@@ -58,6 +60,67 @@ def _with_source(rows: DataFrame, columns: DataFrame) -> DataFrame:
     return rows.join(columns, rows["source"].eqNullSafe(columns["_source"]), "left").drop("_source")
 
 
+def _rank(size: Column, row_hash: Column, unit: Column) -> Column:
+    """A document's place among those of its source, from 0 to 1: r / (1 + r) for a ratio of odds r."""
+    u = (F.shiftrightunsigned(row_hash, 11) + 0.5) / float(1 << 53)
+    chance = F.least(F.lit(1.0), unit * F.sqrt(F.greatest(size, F.lit(1))))
+    return u * (1 - chance) / (u * (1 - chance) + (1 - u) * chance)
+
+
+def _source_cuts(rows: DataFrame, weights: tuple[int, ...], max_repeats: int) -> DataFrame:
+    """One row a source: its target, certain copies, and where its ranking is cut.
+
+    Rows ranked before (``cut_rank``, ``cut_hash``) get one more copy, as do ``cut_rows`` of the equal
+    rows at the cut and one row with ``closing_hash``."""
+    # Whole numbers, so that the sums don't depend on the order of the rows.
+    pull = F.floor(F.pow("size", F.lit(1.5))).cast("decimal(20,0)")
+    sizes = written(rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum(pull).cast("double").alias("pull")), "source_sizes")
+    targets = source_targets(sizes.select("source", "source_size"), weights, max_repeats)
+    ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    targets = targets.withColumn("certain", F.floor(ratio)).withColumn("rest", F.col("target") - F.col("certain") * F.col("source_size"))
+    targets = _with_source(targets, sizes.select("source", "pull")).withColumn(
+        "unit", F.when(F.col("pull") > 0, F.col("rest") / F.col("pull")).otherwise(0.0))
+    targets = written(targets.drop("pull"), "source_targets")
+
+    ranked = _with_source(rows, targets.select("source", "rest", "unit").where("unit > 0")).where("unit is not null")
+    ranked = ranked.withColumn("rank", _rank(F.col("size"), F.col("row_hash"), F.col("unit"))).withColumn("bin", F.floor(F.col("rank") * BINS))
+    bins = ranked.groupBy("source", "bin", "rest").agg(F.sum("size").alias("words"))
+    bins = bins.withColumn("before", F.sum("words").over(Window.partitionBy("source").orderBy("bin")) - F.col("words"))
+    cut_bins = written(bins.where("before <= rest").groupBy("source").agg(
+        F.max("bin").alias("cut_bin"), F.max("before").alias("cut_before")), "sampling_bins")
+    inside = _with_source(ranked, cut_bins).where("bin = cut_bin").groupBy("source", "rank", "row_hash", "size", "rest", "cut_before").agg(
+        (F.count(F.lit(1)) * F.col("size")).alias("words"))
+    along = Window.partitionBy("source").orderBy("rank", "row_hash").rowsBetween(Window.unboundedPreceding, -1)
+    inside = inside.withColumn("left", F.col("rest") - F.col("cut_before") - F.coalesce(F.sum("words").over(along), F.lit(0)))
+    cuts = inside.where("words > left").groupBy("source").agg(F.min(F.struct("rank", "row_hash", "size", "left")).alias("cut"))
+    cut_rows = F.floor(F.greatest(F.col("cut.left"), F.lit(0.0)) / F.col("cut.size"))
+    cuts = written(cuts.select("source", F.col("cut.rank").alias("cut_rank"), F.col("cut.row_hash").alias("cut_hash"), cut_rows.alias("cut_rows"),
+                               (F.col("cut.left") - cut_rows * F.col("cut.size")).alias("gap")), "sampling_cuts")
+
+    behind = _with_source(ranked, cuts).where("(rank, row_hash) > (cut_rank, cut_hash) and abs(gap - size) < gap")
+    closing = behind.groupBy("source").agg(F.min(F.struct(F.abs(F.col("gap") - F.col("size")), "rank", "row_hash")).alias("closing"))
+    cuts = _with_source(cuts, closing.select("source", F.col("closing.row_hash").alias("closing_hash")))
+    return written(_with_source(targets, cuts.drop("gap")), "source_cuts")
+
+
+def _with_copies(rows: DataFrame, cuts: DataFrame) -> DataFrame:
+    """``rows`` (``row_hash``, ``source``, ``size`` and others) with their source's columns and ``copies``."""
+    rows = _with_source(rows, cuts)
+    at_cut, closes = (F.coalesce(F.col("row_hash") == F.col(c), F.lit(False)) for c in ("cut_hash", "closing_hash"))
+    before = F.struct(_rank(F.col("size"), F.col("row_hash"), F.col("unit")), "row_hash") < F.struct("cut_rank", "cut_hash")
+    more = F.when(F.col("unit") == 0, F.lit(False)).when(F.col("cut_hash").isNull(), F.lit(True)).otherwise(before)
+    # Only equal rows at the cut, or equal to the closing one, have to be numbered; others are told apart by their hash.
+    alike = F.row_number().over(Window.partitionBy("source", "row_hash").orderBy(F.lit(0)))
+    taken = F.when(at_cut, F.col("cut_rows")).otherwise(F.lit(0)) + closes.cast("long")
+    ordinary = rows.where(~(at_cut | closes)).withColumn("copies", F.col("certain") + more.cast("long"))
+    return ordinary.union(rows.where(at_cut | closes).withColumn("copies", F.col("certain") + (alike <= taken).cast("long")))
+
+
+def _sized(docs: DataFrame, doc_id: str, text: str, source: str, *others: Column) -> DataFrame:
+    return docs.select(F.xxhash64(doc_id, source, text).alias("row_hash"), F.col(source).alias("source"),
+                       word_count(F.col(text)).alias("size"), *others)
+
+
 def mixture(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
             weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """How often the mix takes each document.
@@ -66,52 +129,20 @@ def mixture(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source:
     ``size`` in words, ``source_size``, ``target``, ``copies`` and ``taken`` words. Documents
     without words take part with size 0; a missing source is a source. Rows that are repeated
     are separate documents."""
-    rows = docs.select(F.xxhash64(doc_id, source, text).alias("row_hash"), F.col(doc_id).alias("doc_id"),
-                       F.col(source).alias("source"), word_count(F.col(text)).alias("size"))
-    # Rows are numbered only to tell equal ones apart; which of them is taken changes nothing.
-    rows = written(rows.withColumn("row", F.monotonically_increasing_id()), "document_sizes")
-    targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats)
-    ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    targets = targets.withColumn("certain", F.floor(ratio)).withColumn("chance", ratio - F.col("certain"))
-    targets = written(targets.withColumn("rest", F.col("target") - F.col("certain") * F.col("source_size")), "source_targets")
-
-    # The rank rises with u within a source, as all its documents have the same chance.
-    u = (F.shiftrightunsigned("row_hash", 11) + 0.5) / float(1 << 53)
-    rank = F.when(F.col("chance") > 0, u / (1 - u) * (1 - F.col("chance")) / F.col("chance"))
-    ranked = _with_source(rows, targets).withColumn("rank", rank).withColumn("bin", F.floor(u * BINS))
-    bins = ranked.where("rank is not null").groupBy("source", "bin", "rest").agg(F.sum("size").alias("words"))
-    bins = bins.withColumn("before", F.sum("words").over(Window.partitionBy("source").orderBy("bin")) - F.col("words"))
-    cuts = written(bins.where("before <= rest").groupBy("source").agg(
-        F.max("bin").alias("cut_bin"), F.max("before").alias("cut_before")), "sampling_cuts")
-    ranked = _with_source(ranked, cuts).withColumn("cut_bin", F.coalesce("cut_bin", F.lit(-1)))
-    along = Window.partitionBy("source").orderBy("rank", "row").rowsBetween(Window.unboundedPreceding, 0)
-    inside = ranked.where("bin = cut_bin").withColumn("drawn", F.col("cut_before") + F.sum("size").over(along) <= F.col("rest"))
-    drawn = written(inside.union(ranked.where("bin <> cut_bin").withColumn("drawn", F.expr("bin < cut_bin"))), "drawn_documents")
-
-    gaps = drawn.groupBy("source").agg((F.max("rest") - F.sum(F.when(F.col("drawn"), F.col("size")).otherwise(0))).alias("gap"))
-    nearest = _with_source(drawn.where("rank is not null and not drawn"), gaps).where("abs(gap - size) < gap").groupBy("source").agg(
-        F.min_by("row", F.struct(F.abs(F.col("gap") - F.col("size")), "rank", "row")).alias("closing"))
-    copies = F.col("certain") + (F.col("drawn") | F.coalesce(F.col("row") == F.col("closing"), F.lit(False))).cast("long")
-    return _with_source(drawn, written(nearest, "closing_documents")).withColumn("copies", copies).select(
+    rows = written(_sized(docs, doc_id, text, source, F.col(doc_id).alias("doc_id")), "document_sizes")
+    return _with_copies(rows, _source_cuts(rows, weights, max_repeats)).select(
         "row_hash", "doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
 
 
-def mixed(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
+def mixed(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
+          weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as the mix takes it, numbered by ``copy``.
 
-    Equal rows share their copies evenly, since nothing tells them apart."""
-    hashed = docs.withColumn("_row", F.xxhash64(doc_id, source, text))
-    taken = mixture(docs, doc_id, text, source, **options).groupBy("row_hash").agg(
-        F.sum("copies").alias("_copies"), F.count(F.lit(1)).alias("_rows"))
-    taken = written(taken.where("_copies > 0"), "taken_rows")
-    once = hashed.join(taken, hashed["_row"] == taken["row_hash"])
-    # Of r equal rows that are taken c times together, each is taken c / r times, the first c % r once more.
-    alike = Window.partitionBy("_row").orderBy(F.lit(0))
-    uneven = once.where("_copies % _rows <> 0").withColumn("_turn", F.row_number().over(alike))
-    once = once.where("_copies % _rows = 0").withColumn("_turn", F.lit(0))
-    times = F.floor(F.col("_copies") / F.col("_rows")) + F.expr("_turn between 1 and _copies % _rows").cast("int")
-    out = once.union(uneven).withColumn("_times", times.cast("int")).where("_times > 0")
-    return out.withColumn("copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*(c for c in docs.columns if c != "copy"), "copy")
+    A column of ``docs`` named ``copy`` is replaced; all others stay as they are."""
+    cuts = _source_cuts(written(_sized(docs, doc_id, text, source), "document_sizes"), weights, max_repeats)
+    whole = F.struct(*(c for c in docs.columns if c != "copy")).alias("document")
+    out = _with_copies(_sized(docs, doc_id, text, source, whole), cuts).where("copies > 0")
+    return out.select("document", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")).select("document.*", "copy")
 
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

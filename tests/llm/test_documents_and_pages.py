@@ -124,4 +124,22 @@ def test_mixture_meets_its_targets(spark):
     assert sorted((r["row_hash"], r["copies"]) for r in again) == sorted((r["row_hash"], r["copies"]) for r in mix)
     out = mixing.mixed(docs)
     assert out.count() == sum(r["copies"] for r in mix) and out.columns == docs.columns
-    assert mixing.mixture(docs.limit(0)).count() == 0
+    assert mixing.mixture(docs.limit(0)).count() == 0 and mixing.mixed(docs.limit(0)).count() == 0
+
+
+def test_mix_repeats_longer_documents_first_and_shares_copies_of_equal_rows(spark):
+    rows = [(i, "w " * (2 if i % 2 else 50), "a") for i in range(4000)] + [(i, "w " * 30, "b") for i in range(3000)]
+    docs = spark.createDataFrame(rows + [(-1, "w w w", "c")] * 500, "doc_id long, text string, row_hash string")
+    mix = mixing.mixture(docs, source="row_hash", weights=(2, 1, 1)).collect()
+    once = {s: [r for r in mix if r["source"] == s] for s in "abc"}
+    for own in once.values():
+        assert abs(sum(r["taken"] for r in own) - own[0]["target"]) <= max(r["size"] for r in own) / 2
+        assert max(r["copies"] for r in own) - min(r["copies"] for r in own) <= 1
+    mean = [sum(r["copies"] for r in once["a"] if r["size"] == n) / 2000 for n in (50, 2)]
+    assert mean[0] > mean[1] + 0.05
+    # The mix itself takes the same rows, whatever the columns are called.
+    out = mixing.mixed(docs, source="row_hash", weights=(2, 1, 1)).groupBy("doc_id").count().collect()
+    want = {}
+    for r in mix:
+        want[r["doc_id"]] = want.get(r["doc_id"], 0) + r["copies"]
+    assert {r["doc_id"]: r["count"] for r in out} == {k: n for k, n in want.items() if n}
