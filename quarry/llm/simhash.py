@@ -29,10 +29,13 @@ from pyspark.sql import functions as F
 
 from quarry.llm.common import documents, split_words, written
 from quarry.llm.components import connected_components
+from quarry.operators.joins import broadcast_if_small
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 MAX_BUCKET = 20_000
+#: Ids and text hashes of copies take some 80 bytes each when they are broadcast.
+MAX_BROADCAST = 1_000_000
 SEED = 42
 #: For each byte value, which of its eight bits are set.
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
@@ -212,22 +215,37 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     return _grouped(docs, doc_id, text, shingle_words, max_bits, max_bucket).select("doc_id", "fingerprint", "component_id")
 
 
-def without_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+def _rows_to_judge(groups: DataFrame) -> DataFrame:
+    """(``_id``, ``_hash``, ``_again``) of the rows that aren't simply kept.
+
+    ``_again`` marks the kept row of a group if it is repeated; the others are to be dropped."""
+    later = groups.where("not (doc_id <=> component_id)").select("doc_id", "text_hash").distinct()
+    first = groups.where("doc_id <=> component_id").groupBy("component", "doc_id", "text_hash").agg(F.count(F.lit(1)).alias("rows"))
+    first = written(first, "first_rows")
+    # Only rows of one group that share an id, or have none, compete for its place.
+    best = first.groupBy("component").agg(F.min("text_hash").alias("best"), F.count(F.lit(1)).alias("rivals")).where("rivals > 1")
+    losers = first.join(best, "component").where("text_hash <> best").select("doc_id", "text_hash")
+    again = first.where("rows > 1").join(losers, first["doc_id"].eqNullSafe(losers["doc_id"]) & (first["text_hash"] == losers["text_hash"]), "left_anti")
+    dropped = later.union(losers).withColumn("_again", F.lit(False))
+    return dropped.union(again.select("doc_id", "text_hash", F.lit(True))).toDF("_id", "_hash", "_again")
+
+
+def without_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                        max_broadcast: int = MAX_BROADCAST, **options) -> DataFrame:
     """``docs`` with one document of each group: the one with the smallest id.
 
     Of a group's rows that share this id, the one with the smallest text hash stays. Documents of
-    different groups stay even if they share an id or have none. Columns and texts are unchanged."""
-    rows = _grouped(docs, doc_id, text, **options).where("doc_id <=> component_id")
-    rows = rows.groupBy("component", "doc_id", "text_hash").agg(F.count(F.lit(1)).alias("rows"))
-    kept = rows.groupBy("component").agg(F.min(F.struct("doc_id", "text_hash", "rows")).alias("kept")).select(
-        F.col("kept.doc_id").alias("_kept_id"), F.col("kept.text_hash").alias("_kept_hash"), F.col("kept.rows").alias("_rows"))
-    kept = written(kept, "kept_rows")
-    same = docs[doc_id].eqNullSafe(kept["_kept_id"]) & (F.xxhash64(docs[text]) == kept["_kept_hash"])
-    once = docs.join(kept.where("_rows = 1"), same, "left_semi")
-    often = kept.where("_rows > 1")
-    if often.isEmpty():
+    different groups stay even if they share an id or have none. Columns and texts are unchanged.
+    Up to ``max_broadcast`` ids of copies go to the documents; more are joined to them, which
+    shuffles each text once."""
+    judged = written(_rows_to_judge(_grouped(docs, doc_id, text, **options)), "judged_rows")
+    judged = broadcast_if_small(judged, max_broadcast)
+    same = docs[doc_id].eqNullSafe(judged["_id"]) & (F.xxhash64(docs[text]) == judged["_hash"])
+    once = docs.join(judged, same, "left_anti")
+    again = judged.where("_again")
+    if again.isEmpty():
         return once
-    return once.union(docs.join(often, same, "left_semi").dropDuplicates([doc_id, text]))
+    return once.union(docs.join(again, same, "left_semi").dropDuplicates([doc_id, text]))
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
