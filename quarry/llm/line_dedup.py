@@ -109,14 +109,16 @@ def _line_index(repeated: DataFrame, n_keys: int) -> LineIndex:
 
 
 def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_chars: int = MIN_CHARS,
-                           min_docs: int = MIN_DOCS, max_indexed: int = MAX_INDEXED) -> DataFrame:
-    """``docs`` with the repeated lines gone from ``text``, plus ``n_lines`` and ``n_dropped``.
+                           min_docs: int = MIN_DOCS, max_indexed: int = MAX_INDEXED,
+                           counts: tuple[str, str] = ("n_lines", "n_dropped")) -> DataFrame:
+    """``docs`` with the repeated lines gone from ``text``, plus how many there were and how many went.
 
     Rows with the same id count as one document. A missing text is one empty line; a document
     that loses all lines keeps an empty text. A missing id counts as the smallest. Columns of
-    ``docs`` named ``n_lines`` or ``n_dropped`` are replaced."""
-    rest = [c for c in docs.columns if c not in (text, "n_lines", "n_dropped")]
-    keyed = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("_doc"), F.col(text).alias("_text"), *rest)
+    ``docs`` named like the two ``counts`` are replaced."""
+    rest = [c for c in docs.columns if c not in (text, *counts)]
+    own = F.struct(*rest).alias("_own")
+    keyed = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("_doc"), F.col(text).alias("_text"), own)
     repeated = written(repeated_lines(keyed, min_chars, min_docs), "repeated_lines")
     n_keys = repeated.count()
     indexed = n_keys <= max_indexed
@@ -127,7 +129,7 @@ def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str =
         drops = _document_lines(keyed, min_chars).join(repeated, ["h1", "h2"]).where("doc <> keeper").groupBy("doc").agg(
             F.collect_set(F.unhex(F.concat(*(F.lpad(F.hex(h), 16, "0") for h in ("h1", "h2"))))).alias("_drop"))
         keyed = keyed.join(drops.withColumnRenamed("doc", "_doc"), "_doc", "left")
-    keyed = keyed.select("_doc", "_text", "_drop", *rest)
+    keyed = keyed.select("_doc", "_text", "_drop", "_own")
 
     def kept(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
@@ -146,13 +148,13 @@ def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str =
                 out = [[x for x, k in zip(lines, own) if k is None or not next(drop)] for lines, own in zip(texts, keys)]
                 n = [len(x) for x in texts]
                 yield pa.RecordBatch.from_arrays(
-                    [*some.columns[3:], pa.array([b"\n".join(x).decode() for x in out], pa.string()), pa.array(n, pa.int64()),
-                     pa.array([a - len(x) for a, x in zip(n, out)], pa.int64())], [*rest, text, "n_lines", "n_dropped"])
+                    [some.column(3), pa.array([b"\n".join(x).decode() for x in out], pa.string()), pa.array(n, pa.int64()),
+                     pa.array([a - len(x) for a, x in zip(n, out)], pa.int64())], ["_own", "_text", "_lines", "_dropped"])
 
-    schema = docs.select(*rest, F.col(text).cast("string").alias(text), F.lit(0).cast("long").alias("n_lines"),
-                         F.lit(0).cast("long").alias("n_dropped")).schema
-    out = keyed.mapInArrow(kept, schema)
-    return out.select(*(c for c in docs.columns if c in rest or c == text), "n_lines", "n_dropped")
+    whole = keyed.select("_own", F.col("_text").cast("string"), *(F.lit(0).cast("long").alias(c) for c in ("_lines", "_dropped")))
+    out = keyed.mapInArrow(kept, whole.schema)
+    columns = (F.col("_text" if c == text else f"_own.`{c}`").alias(c) for c in docs.columns if c == text or c in rest)
+    return out.select(*columns, *(F.col(c).alias(name) for c, name in zip(("_lines", "_dropped"), counts)))
 
 
 def document_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

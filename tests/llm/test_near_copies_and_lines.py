@@ -87,8 +87,10 @@ def test_one_document_of_each_group_stays(spark):
 def test_different_documents_that_share_an_id_stay(spark):
     one, two, three = (" ".join(f"{w}{i}" for i in range(50)) for w in ("sun", "moon", "star"))
     rows = [(1, one), (1, two), (1, two), (None, three), (None, "quite another text"), (2, one), (None, two)]
-    kept = simhash.without_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == sorted([(1, one), (1, two), (0, three), (0, "quite another text")])
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for max_broadcast in (1000, 0):
+        kept = simhash.without_near_copies(docs, max_broadcast=max_broadcast).collect()
+        assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == sorted([(1, one), (1, two), (0, three), (0, "quite another text")])
 
 
 def test_perfect_hash_gives_each_key_its_own_place():
