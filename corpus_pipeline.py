@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import decontamination, line_dedup, mixing, simhash, toxicity
-from quarry.llm.common import documents, written
+from quarry.llm.common import documents, unused_name, written
 from quarry.sources.tables import read_table
 
 
@@ -21,8 +21,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    kept = line_dedup.without_repeated_lines(docs).withColumn("n_chars", F.char_length("text").cast("long"))
-    return kept.select(*docs.columns)
+    name = unused_name(docs)
+    kept = line_dedup.without_repeated_lines(docs, counts=(name + "lines", name + "dropped"))
+    return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
