@@ -44,16 +44,31 @@ BLOCKS = frozenset(
 CLOSES = {"li": (("li",), ("ul", "ol", "menu")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
           "tr": (("tr",), ("table",)), "td": (("td", "th"), ("tr", "table")), "th": (("td", "th"), ("tr", "table"))}
 FURNITURE_TAGS = frozenset("nav footer aside form button menu dialog label".split())
-#: Parts of class, id and role names that mark page furniture.
+#: Words of class, id and role names that mark page furniture.
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement sponsor sponsored promo banner cookie cookies consent gdpr notice alert popup modal overlay "
     "sidebar side aside widget menu nav navigation navbar breadcrumb breadcrumbs header masthead topbar footer bottom comment "
     "comments reply replies respond discussion disqus share sharing social follow related recommended recommendations more "
     "newsletter subscribe signup login search form pagination pager tags toolbar copyright legal complementary contentinfo".split())
+#: Words that may stand beside them in a name. With any other word, as in "no-sidebar", "tags-science" or
+#: "comments-open", a name describes the element otherwise and marks nothing.
+NEUTRAL_NAMES = frozenset(
+    "area bar block body bottom box button buttons column container content global group holder icon icons inner item items "
+    "left link links list main outer page panel post primary right secondary section site text thread title top unit "
+    "wrap wrapper".split())
 _NAME = re.compile(r"[a-z]+")
 _CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 
+def names_furniture(names: str) -> bool:
+    """Whether one of the names, parted by white space, stands for page furniture as a whole."""
+    for name in names.split():
+        words = set(_NAME.findall(_CAMEL.sub(" ", name).lower()))
+        if words & FURNITURE_NAMES and words <= FURNITURE_NAMES | NEUTRAL_NAMES:
+            return True
+    return False
+
+
 class _Page(HTMLParser):
     """The elements of a page in order, each with its parent and the sums over its subtree."""
 
@@ -104,7 +119,7 @@ class _Page(HTMLParser):
         up, node = self.stack[-1], len(self.tags)
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         mark = tag in FURNITURE_TAGS or tag == "header" and not self.inside[up] or bool(
-            names and tag not in ("body", "html") and not FURNITURE_NAMES.isdisjoint(_NAME.findall(_CAMEL.sub(" ", names).lower())))
+            names and tag not in ("body", "html") and names_furniture(names))
         self.tags.append(tag)
         self.parents.append(up)
         self.marks.append(self.marks[up] + mark)

@@ -16,6 +16,10 @@ def test_main_text(spark, small_dir):
          f"Title & more\n{PROSE.strip()}\nEnd."),
         ("<main><p>Hello <b>bold</b>&nbsp;\n x</p><aside>no</aside></main>", "Hello bold x"),
         ("<div>" * 2000 + "deep", "deep"), ("", ""), (None, ""),
+        # One word of a name says nothing about the element if the others change its meaning.
+        *((f"<body><nav><a href=x>Home</a></nav>{start}<h1>Title</h1><p>{PROSE}</p></{start[1:].split()[0]}>"
+           f"<div class='site-sidebar'><p>{PROSE}</p></div></body>", f"Title\n{PROSE.strip()}")
+          for start in ("<div class='content no-sidebar'>", "<article class='post tags-science'>", "<div class='entry comments-open'>")),
     ]
     docs = spark.createDataFrame([(i, html, "old") for i, (html, _) in enumerate(pages)], "page_id int, html string, text string")
     got = {r["page_id"]: r["text"] for r in html_text.with_main_text(docs, scorer).collect()}
