@@ -160,3 +160,26 @@ def json_object_entries(text: Column) -> Column:
     v = F.try_parse_json(text)
     is_obj = F.schema_of_variant(v).startswith("OBJECT")
     return F.when(is_obj, F.try_variant_get(v, "$", "map<string,variant>"))
+
+
+def split_array(docs: DataFrame, key: str, field: str) -> tuple[DataFrame, DataFrame]:
+    """Move the elements of an array field into a table of their own: (parents, children).
+
+    Children are (``parent``, ``pos`` from 0, ``element``). In the parents the array's length
+    takes its place, which tells an empty array from a missing one. ``key`` must be unique."""
+    children = docs.select(F.col(key).alias("parent"), F.posexplode(field).alias("pos", "element"))
+    return docs.withColumn(field, F.array_size(field)), children
+
+
+def embed_array(parents: DataFrame, children: DataFrame, key: str, field: str) -> DataFrame:
+    """Put child rows back into an array field of their parents, in the order of ``pos``.
+
+    The reverse of ``split_array``. A parent whose length is null or 0 gets a missing or an empty
+    array; one whose children are new or gone gets those there are. Children without a parent are
+    left out."""
+    item = F.struct("pos", "element")
+    lists = children.groupBy(F.col("parent").alias("_parent")).agg(
+        F.array_sort(F.collect_list(item), lambda a, b: a["pos"] - b["pos"])["element"].alias("_found"))
+    none = F.when(F.col(field).isNotNull(), F.array().cast(lists.schema["_found"].dataType))
+    joined = parents.join(lists, parents[key] == lists["_parent"], "left")
+    return joined.withColumn(field, F.coalesce("_found", none)).select(*parents.columns)

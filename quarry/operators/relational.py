@@ -60,3 +60,20 @@ def except_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
 def full_outer(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Both sides under one key column; unmatched sides are null."""
     return left.join(right, key, "full")
+
+
+def changed_rows(old: DataFrame, new: DataFrame, key: list[str], value: str) -> DataFrame:
+    """What differs between two versions of a table: (``key``, ``change``, ``old_<value>``, ``new_<value>``).
+
+    ``change`` is 'added' or 'removed' for a key that only one version has, and 'corrected' where
+    the two have different sets of values. The value columns sum each version's distinct values,
+    null if there are none. Nulls equal each other in keys and values; repeated rows count once."""
+    both = old.select(*key, value, F.lit(True).alias("_old")).unionByName(new.select(*key, value, F.lit(False).alias("_old")))
+    values = both.groupBy(*key, value).agg(F.bool_or("_old").alias("_in_old"), F.bool_or(~F.col("_old")).alias("_in_new"))
+    found = values.groupBy(*key).agg(
+        F.bool_or("_in_old").alias("_had"), F.bool_or("_in_new").alias("_has"),
+        F.bool_and(F.col("_in_old") == F.col("_in_new")).alias("_same"),
+        F.sum(F.when(F.col("_in_old"), F.col(value))).alias(f"old_{value}"),
+        F.sum(F.when(F.col("_in_new"), F.col(value))).alias(f"new_{value}"))
+    change = F.when(~F.col("_had"), "added").when(~F.col("_has"), "removed").otherwise("corrected")
+    return found.where("not _same").select(*key, change.alias("change"), f"old_{value}", f"new_{value}")

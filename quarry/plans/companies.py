@@ -16,6 +16,7 @@ from quarry.operators.documents import (
     at,
     delete_first,
     delete_where,
+    embed_array,
     field_values,
     holds,
     json_object_entries,
@@ -25,6 +26,7 @@ from quarry.operators.documents import (
     set_field,
     single_element,
     size_or_zero,
+    split_array,
     write_snapshot,
 )
 from quarry.operators.ordering import ranked_top, top_per_group
@@ -368,6 +370,22 @@ FROM (SELECT _id AS parent_id, generate_subscripts(acquisitions, 1) - 1 AS pos,
 """
 
 
+def acquisitions_embed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put acquisitions that are kept in a table of their own back into their companies' documents.
+
+    The two tables are written first, as a store of linked tables would hold them; the documents
+    that come back equal those they were split from."""
+    base = fresh_dir(spark, "acquisitions_embed")
+    tables = []
+    for name, table in zip(("companies", "acquisitions"), split_array(_docs(spark, data_dir), "_id", "acquisitions")):
+        table.write.parquet(f"{base}/{name}")
+        tables.append(spark.read.schema(table.schema).parquet(f"{base}/{name}"))
+    return embed_array(*tables, "_id", "acquisitions")
+
+
+ACQUISITIONS_EMBED_SQL = "SELECT * FROM company_docs"
+
+
 def company_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as JSON lines and read them back with the declared schema."""
     path = f"{fresh_dir(spark, 'company_json_export')}/docs"

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions.cleaning import clean_channel, clean_label, parse_mixed_date
 from quarry.operators.apply import apply_rows, apply_scalar
-from quarry.operators.relational import map_values, replace_values, rows_missing_any, union_distinct
+from quarry.operators.joins import broadcast_if_small
+from quarry.operators.relational import changed_rows, map_values, replace_values, rows_missing_any, union_distinct
 from quarry.plans.retail import CLEAN_CHANNEL_SQL, SALE_DATE_SQL, TXN_COLUMNS
 from quarry.sources.loads import PartitionLoads
 from quarry.sources.tables import read_table, written_by_outcome
@@ -65,6 +66,37 @@ GROUP BY sale_day, source QUALIFY source = max(source) OVER (PARTITION BY sale_d
 """
 
 
+LINE_COLUMNS = ["transaction_id", "cust_id", "prod_cat_code", "prod_subcat_code", "qty", "rate", "tax", "store_type"]
+
+
+def shop_extract_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that a later shop extract added, removed or corrected on the days both extracts cover.
+
+    Only the amount of a line can be corrected; any other change shows as a line removed and one
+    added. Lines without a readable sale day are left out."""
+    old, new = (read_table(spark, data_dir, f"shop_extract_{x}").withColumn("sale_day", parse_mixed_date(F.col("tran_date")))
+                for x in "ab")
+    days = broadcast_if_small(old.select("sale_day").intersect(new.select("sale_day")), materialize=True)
+    old, new = (lines.withColumnRenamed("total_amt", "amt").join(days, "sale_day", "left_semi") for lines in (old, new))
+    return changed_rows(old, new, ["sale_day", *LINE_COLUMNS], "amt")
+
+
+SHOP_EXTRACT_CHANGES_SQL = f"""
+WITH a AS (SELECT DISTINCT CAST({SALE_DATE_SQL.format(c="tran_date")} AS DATE) AS sale_day, {", ".join(LINE_COLUMNS)}, total_amt FROM shop_extract_a),
+b AS (SELECT DISTINCT CAST({SALE_DATE_SQL.format(c="tran_date")} AS DATE) AS sale_day, {", ".join(LINE_COLUMNS)}, total_amt FROM shop_extract_b),
+l AS (SELECT *, 'a' AS x FROM a WHERE sale_day IN (SELECT sale_day FROM b)
+      UNION ALL SELECT *, 'b' FROM b WHERE sale_day IN (SELECT sale_day FROM a)),
+g AS (SELECT sale_day, {", ".join(LINE_COLUMNS)}, count(*) FILTER (x = 'a') AS n_a, count(*) FILTER (x = 'b') AS n_b,
+             list_sort(list(coalesce(CAST(total_amt AS VARCHAR), '')) FILTER (x = 'a')) AS amts_a,
+             list_sort(list(coalesce(CAST(total_amt AS VARCHAR), '')) FILTER (x = 'b')) AS amts_b,
+             sum(total_amt) FILTER (x = 'a') AS old_amt, sum(total_amt) FILTER (x = 'b') AS new_amt
+      FROM l GROUP BY ALL)
+SELECT sale_day, {", ".join(LINE_COLUMNS)},
+       CASE WHEN n_a = 0 THEN 'added' WHEN n_b = 0 THEN 'removed' ELSE 'corrected' END AS change, old_amt, new_amt
+FROM g WHERE amts_a IS DISTINCT FROM amts_b
+"""
+
+
 def txn_missing_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction lines that lack any of their amounts."""
     return rows_missing_any(read_table(spark, data_dir, "retail_txns"), AMOUNTS)

@@ -18,6 +18,7 @@ CASES = [
     (companies.company_doc_delete, companies.COMPANY_DOC_DELETE_SQL),
     (companies.extra_key_types, companies.EXTRA_KEY_TYPES_SQL),
     (companies.stage_as_array, companies.STAGE_AS_ARRAY_SQL),
+    (companies.acquisitions_embed, companies.ACQUISITIONS_EMBED_SQL),
     (companies.acquisitions_split, companies.ACQUISITIONS_SPLIT_SQL),
     (companies.company_json_export, companies.COMPANY_JSON_EXPORT_SQL),
     (companies.office_array_edit, companies.OFFICE_ARRAY_EDIT_SQL),

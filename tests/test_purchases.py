@@ -15,6 +15,7 @@ from tests.oracle import assert_same, duck
 @pytest.mark.parametrize("which", ["sf0.001", "odd"])
 @pytest.mark.parametrize("fn,sql", [
     (purchases.txn_union_extracts, purchases.TXN_UNION_EXTRACTS_SQL),
+    (purchases.shop_extract_changes, purchases.SHOP_EXTRACT_CHANGES_SQL),
     (purchases.shop_daily_refresh, purchases.SHOP_DAILY_REFRESH_SQL),
     (companies.company_search_ranking, companies.COMPANY_SEARCH_RANKING_SQL),
     (purchases.txn_missing_amounts, purchases.TXN_MISSING_AMOUNTS_SQL),
