@@ -70,15 +70,14 @@ def fetch_all_pages(requests: DataFrame, param_cols: list[str], fetch: Fetch, pa
     requests for pages 2..n, fetched in a second distributed pass. All responses are
     returned with their page number."""
     shared_root(requests.sparkSession)
-    # Page 1 feeds both the result and the page expansion; checkpointing it (to the
-    # shared checkpoint folder) makes sure each request is sent once.
+    # Checkpointed in the shared folder, so that no later use of the result sends a request again.
     first = fetch_rows(requests.withColumn(page_col, F.lit(1)), [*param_cols, page_col], fetch, clients, **kw)
     first = first.checkpoint(eager=True)
     total = F.get_json_object(F.col("body"), "$.meta.total_pages").try_cast("int")
     more = first.where((F.col("status") == 200) & (total > 1)).select(
         *param_cols, F.explode(F.sequence(F.lit(2), total)).alias(page_col)
     )
-    rest = fetch_rows(more, [*param_cols, page_col], fetch, clients, **kw)
+    rest = fetch_rows(more, [*param_cols, page_col], fetch, clients, **kw).checkpoint(eager=True)
     return first.unionByName(rest)
 
 
@@ -90,7 +89,8 @@ def enrich_by_key(df: DataFrame, key: str, fetch: Fetch, body_schema: str, keep:
     fields, ``a[0].b`` for the first item of an array). Keys are deduplicated before
     fetching, so each is requested once however many rows share it."""
     keys = df.select(key).where(F.col(key).isNotNull()).distinct()
-    got = fetch_rows(keys, [key], fetch, clients, **kw)
+    shared_root(df.sparkSession)
+    got = fetch_rows(keys, [key], fetch, clients, **kw).checkpoint(eager=True)  # later uses of the result send nothing
     parsed = got.withColumn("_b", F.from_json("body", body_schema))
     picked = parsed.select(
         key, *[F.expr(f"_b.{path}").alias(name) for name, path in keep.items()],
