@@ -7,7 +7,10 @@ template. A name is a capitalised word inside a sentence.
 **Search.** Windows of ``window`` template words are joined by hash. A filter of fixed size,
 made from the benchmark, first drops the document windows that no item has, so what is
 shuffled follows the matches and not the corpus. A document may hold an item if it has at
-least ``min_share`` of the item's distinct windows.
+least ``min_share`` of the item's windows. It then also has one of the item's rarest windows,
+if just one more is picked than it may lack. Only those are joined to find pairs, so a common
+phrase doesn't pair every document that has it with every item that has it; the pairs found
+are then compared window by window.
 
 **Slots.** A template alone would also match unrelated text with the same frame. So the values
 must be consistent: what stands in the item's placeholders has to map to one value each. A
@@ -27,7 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.common import documents, written
@@ -70,53 +73,58 @@ def template(text: str | None) -> tuple[list[bytes], list[bytes]]:
 
 
 def _window_hashes(words: np.ndarray, window: int) -> np.ndarray:
-    """A hash for each window of word hashes; a shorter text is one window."""
-    n = max(1, len(words) - window + 1) if len(words) else 0
+    """A hash for each window of word hashes."""
+    n = len(words) - window + 1
     total = np.zeros(n, np.uint64)
-    for i in range(min(window, len(words))):
+    for i in range(window):
         total = (total ^ words[i:i + n]) * np.uint64(0x9E3779B97F4A7C15)
         total ^= total >> np.uint64(29)
     return total
 
 
-def _windows(table: DataFrame, key: str, window: int, known=None) -> DataFrame:
-    """(``key``, ``hash``, ``place``, ``values``) of the windows, or of those that ``known`` may hold.
+def _windows(table: DataFrame, key: str, window: int, known=None, spans: tuple[int, ...] = ()) -> DataFrame:
+    """(``key``, ``hash``, ``place``, ``values``, ``span``) of the windows, or of those that ``known`` may hold.
 
     Each place has a window of plain words, and one of template words if placeholders stand
     there among other words. The latter's ``values`` are the words in the placeholders, with an
-    empty string for each other word. With ``known``, places of different texts are far apart."""
+    empty string for each other word. A text shorter than ``window`` is one window of plain words.
+    With ``known``, windows have the lengths ``spans``, and places of different texts are far apart."""
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            keys, hashes, places, values = [], [], [], []
+            keys, hashes, places, values, lengths = [], [], [], [], []
             for k, text in zip(part.column(0), part.column(1)):
                 slots, plain = template(text.as_py())
                 first = 0 if known is None else (xxhash.xxh3_64_intdigest(text.as_py() or "") >> 33) << _TEXT_BITS
                 words = np.fromiter(map(xxhash.xxh3_64_intdigest, plain), np.uint64, len(plain))
                 marks = np.fromiter((_TYPES.get(s, 0) for s in slots), np.uint64, len(slots))
-                plain_windows = _window_hashes(words, window)
-                span = min(window, len(plain))
-                typed = np.cumsum(np.r_[0, marks != 0])
-                typed = typed[span:span + len(plain_windows)] - typed[:len(plain_windows)]
-                everywhere = np.ones(len(plain_windows), bool)
-                for own, wanted in ((plain_windows, everywhere),
-                                    (_window_hashes(np.where(marks, marks, words), window), (typed > 0) & (typed < span))):
-                    if known is not None:
-                        bit = own % np.uint64(FILTER_BITS)
-                        wanted = wanted & ((known.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1)
-                    hit = np.flatnonzero(wanted)
-                    keys += [k.as_py()] * len(hit)
-                    places += (hit + first).tolist()
-                    hashes.append(own[hit].view(np.int64))
-                    values += [[b""] if own is plain_windows else [
-                        p if s in _TYPES else b"" for s, p in zip(slots[i:i + window], plain[i:i + window])] for i in hit.tolist()]
+                for span in spans if known is not None else [min(window, len(plain))]:
+                    if not 0 < span <= len(plain):
+                        continue
+                    plain_windows = _window_hashes(words, span)
+                    kinds = [(plain_windows, np.ones(len(plain_windows), bool))]
+                    if span == window:
+                        typed = np.cumsum(np.r_[0, marks != 0])
+                        typed = typed[span:] - typed[:-span]
+                        kinds.append((_window_hashes(np.where(marks, marks, words), span), (typed > 0) & (typed < span)))
+                    for own, wanted in kinds:
+                        if known is not None:
+                            bit = own % np.uint64(FILTER_BITS)
+                            wanted = wanted & ((known.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1)
+                        hit = np.flatnonzero(wanted)
+                        keys += [k.as_py()] * len(hit)
+                        places += (hit + first).tolist()
+                        lengths += [span] * len(hit)
+                        hashes.append(own[hit].view(np.int64))
+                        values += [[b""] if own is plain_windows else [
+                            p if s in _TYPES else b"" for s, p in zip(slots[i:i + span], plain[i:i + span])] for i in hit.tolist()]
             if keys:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys, part.column(0).type), pa.array(np.concatenate(hashes)), pa.array(places, pa.int64()),
-                     pa.array(values, pa.list_(pa.binary()))], [key, "hash", "place", "values"])
+                     pa.array(values, pa.list_(pa.binary())), pa.array(lengths, pa.int32())], [key, "hash", "place", "values", "span"])
 
     schema = table.select(F.col(key), F.lit(0).cast("long").alias("hash"), F.lit(0).cast("long").alias("place"),
-                          F.array(F.lit(b"")).alias("values")).schema
+                          F.array(F.lit(b"")).alias("values"), F.lit(0).alias("span")).schema
     return table.mapInArrow(batches, schema)
 
 
@@ -175,6 +183,21 @@ def held_windows(own: set[int], matches: list[tuple], n_windows: int, min_share:
     return best
 
 
+def _rarest(items: DataFrame, found: DataFrame, min_share: float) -> DataFrame:
+    """(``item_id``, ``hash``, ``n_windows``): so many of each item's rarest windows that a document
+    with ``min_share`` of all its windows has at least one of them."""
+    counts = found.groupBy("hash").agg(F.count(F.lit(1)).alias("n"))
+    places = items.join(counts, "hash").groupBy("item_id", "place").agg(F.sum("n").alias("n"), F.collect_set("hash").alias("hashes"))
+    sizes = items.groupBy(F.col("item_id").alias("_item")).agg(F.countDistinct("place").alias("n_windows"))
+    places = places.join(sizes, F.col("item_id").eqNullSafe(F.col("_item")))
+    # Places that no document has are the rarest, and need no row.
+    own = Window.partitionBy("item_id")
+    absent = F.col("n_windows") - F.count(F.lit(1)).over(own)
+    rank = absent + F.row_number().over(own.orderBy("n", "place"))
+    return places.withColumn("rank", rank).where(F.col("rank") <= F.col("n_windows") - F.ceil(min_share * F.col("n_windows")) + 1).select(
+        "item_id", F.explode("hashes").alias("hash"), "n_windows")
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
                  item_id: str = "item_id", item_text: str = "text", window: int = WINDOW,
                  min_share: float = MIN_SHARE) -> DataFrame:
@@ -182,24 +205,27 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
 
     One row per pair found: ``doc_id``, ``item_id``, ``share`` of the item's distinct windows
     that the document has with consistent values, and ``exact``: whether all values are the
-    item's own. Items without a word match nothing, and items shorter than a window match as a
-    whole only where a document is as short. Rows that share an id count as one document; each
+    item's own. Items without a word match nothing, and items shorter than a window are found
+    anywhere in a document, but only word for word. Rows that share an id count as one document; each
     row without an id is one of its own. Documents or items without an id are reported under null."""
     spark = docs.sparkSession
     items = written(_windows(benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text")), "item_id", window),
                     "benchmark_windows")
     known = spark.sparkContext.broadcast(_filter(items))
-    found = written(_windows(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "doc_id", window, known),
-                    "possible_windows")
-    sizes = items.groupBy("item_id").agg(F.countDistinct("place").alias("n_windows")).withColumnRenamed("item_id", "_item")
-    items = items.select("item_id", "hash", F.col("place").alias("item_place"), F.col("values").alias("asked"))
+    spans = tuple(sorted(r["span"] for r in items.select("span").distinct().collect()))  # at most ``window`` lengths
+    found = written(_windows(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "doc_id", window, known, spans),
+                    "possible_windows").withColumn("alone", F.when(F.col("doc_id").isNull(), F.shiftright("place", _TEXT_BITS)))
+    picked = _rarest(items, found, min_share)
+    pairs = found.join(picked, "hash").select(
+        F.col("doc_id").alias("_doc"), F.col("alone").alias("_alone"), F.col("item_id").alias("_item"), "n_windows").distinct()
+    items = items.select("item_id", F.col("hash").alias("_hash"), F.col("place").alias("item_place"), F.col("values").alias("asked"))
+    asked = pairs.join(items, F.col("_item").eqNullSafe(F.col("item_id")))
+    same = F.col("_doc").eqNullSafe(F.col("doc_id")) & F.col("_alone").eqNullSafe(F.col("alone")) & (F.col("_hash") == F.col("hash"))
     plain = F.col("asked") == F.array(F.lit(b""))
     match = F.struct((F.col("place") - F.col("item_place")).alias("shift"), "item_place", "asked", "values")
-    alone = F.when(F.col("doc_id").isNull(), F.shiftright("place", _TEXT_BITS))
-    pairs = found.join(items, "hash").groupBy("doc_id", alone.alias("alone"), "item_id").agg(
+    pairs = asked.join(found, same).groupBy("doc_id", "alone", "item_id", "n_windows").agg(
         F.collect_set(F.when(plain, F.col("item_place"))).alias("own"), F.collect_list(F.when(~plain, match)).alias("matches"))
-    places = F.size(F.array_union("own", F.col("matches.item_place")))
-    pairs = pairs.join(sizes, pairs["item_id"].eqNullSafe(sizes["_item"])).where(places >= min_share * F.col("n_windows"))
+    pairs = pairs.where(F.size(F.array_union("own", F.col("matches.item_place"))) >= min_share * F.col("n_windows"))
 
     def counted(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:

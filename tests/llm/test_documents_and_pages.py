@@ -1,4 +1,5 @@
 import hashlib
+import random
 
 import pytest
 
@@ -66,6 +67,36 @@ def test_several_variants_of_an_item_in_one_document(spark):
     assert got.keys() == {1, 2, 4, None} and got[1] == got[2] == got[None] == (1, False)
 
 
+def test_leaks_equal_a_search_of_every_pair(spark):
+    rng = random.Random(5)
+    words = [f"{a}{b}" for a in "bcdfgh" for b in ("a", "e", "ox")]
+    common = "which of the following is true about"
+    texts = {i: " ".join(rng.choices(words, k=n)) for i, n in enumerate([1, 2, 3, 4, 5, 6, 9, 14])}
+    texts |= {i: f"{common} {' '.join(rng.choices(words, k=rng.randrange(9)))}".strip() for i in range(8, 40)}
+    docs = {}
+    for d in range(120):
+        parts = [" ".join(rng.choices(words, k=rng.randrange(12))), common, texts[rng.randrange(40)]]
+        held = texts[rng.randrange(40)].split()
+        held[rng.randrange(len(held))] = "changed"
+        docs[d] = " ".join(rng.sample([*parts, " ".join(held)], 4))
+
+    def windows(text, n):
+        w = text.split()
+        return [tuple(w[i:i + n]) for i in range(len(w) - n + 1)]
+
+    want = {}
+    for i, item in texts.items():
+        own = windows(item, min(5, len(item.split())))
+        for d, text in docs.items():
+            there = set(windows(text, len(own[0])))
+            share = sum(w in there for w in own) / len(own)
+            if share >= 0.8:
+                want[d, i] = share
+    got = decontamination.contaminated(spark.createDataFrame(list(docs.items()), "doc_id long, text string"),
+                                       spark.createDataFrame(list(texts.items()), "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]): r["share"] for r in got.collect()} == want
+
+
 def test_tree_fingerprints_locate_edits():
     words = [f"w{i * 7919}" for i in range(3000)]
     text = " ".join(words)
