@@ -29,6 +29,7 @@ from quarry.operators.features import (
 )
 from quarry.operators.metrics import binary_scores, confusion_cells
 from quarry.operators.ordering import top_rows
+from quarry.operators.outliers import mahalanobis_distance
 from quarry.operators.profiling import describe, pairwise_correlations
 from quarry.operators.quantiles import approx_quantiles, exact_quantiles
 from quarry.operators.relational import numeric_columns
@@ -103,6 +104,11 @@ def payment_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return hash_split(_payments(spark, data_dir), ["payment_id"], 0.2, SPLIT_SEED)
 
 
+def payment_outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payment's distance from ordinary payments, as a first look for fraud before there are labels."""
+    return mahalanobis_distance(_payments(spark, data_dir), V_COLS, "score").select("payment_id", "score")
+
+
 def payment_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of every ordered pair of v1, v2, v3, v14 and amount, on rows
     where both are present; all 25 pairs come from one aggregation pass."""

@@ -13,9 +13,9 @@ from quarry.plans import (
 
 MODULES = [candles, companies, documents, events, flights, games, listings, payments, polls, retail, synthetic, vectors]
 # Jobs whose plans hold Python stages on purpose: HTML parsing, k-NN distance blocks and
-# vectorised partial sums.
+# vectorised partial sums, matrix algebra on pre-aggregated pairs and whitened features.
 PYTHON_ALLOWED = {"listing_html_records", "source_comparison", "knn_label_vote", "knn_classification_report", "knn_predictions",
-                  "change_density", "embedding_gram_matrix"}
+                  "change_density", "embedding_gram_matrix", "payment_outlier_scores", "team_strength_ratings"}
 SKIP = {"candle_price_model", "close_tree_regression", "close_boosted_regression", "clean_and_classify",
         "fraud_logistic", "fraud_tree_classifier", "fraud_forest_importance", "forest_tree_count_search",
         "flight_cancel_pipeline"}
