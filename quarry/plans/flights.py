@@ -7,6 +7,7 @@ before the shuffle.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from quarry.operators.ordering import ranked_top
 from quarry.operators.profiling import edges_histogram
 from quarry.sources.flights import parse_flight_lines, tag_flight_lines
 from quarry.sources.tables import read_table, written_by_outcome
-from quarry.workspace import fresh_dir
+from quarry.workspace import fresh_dir, shared_root
 
 SAMPLE_SEED = 11
 
@@ -176,7 +177,8 @@ def flight_cancel_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
         "src_file", "line_no", "month", "day_of_week", F.expr("crs_dep_time div 100").alias("crs_hour"),
         F.coalesce("carrier", F.lit("?")).alias("carrier"), "distance", F.col("cancelled").cast("string").alias("outcome"),
     )
-    f = hash_split(f, ["src_file", "line_no"], 0.2, SAMPLE_SEED)
+    # Each fitted stage reads these few columns again; the lines are parsed once.
+    f = hash_split(f, ["src_file", "line_no"], 0.2, SAMPLE_SEED).drop("src_file", "line_no").persist(StorageLevel.MEMORY_AND_DISK)
     label_ix = StringIndexer(inputCol="outcome", outputCol="label", stringOrderType="alphabetAsc")
     stages = [
         StringIndexer(inputCol="carrier", outputCol="carrier_ix", handleInvalid="keep"),
@@ -195,8 +197,11 @@ def flight_cancel_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("outcome") == "1").alias("n_cancelled"),
         F.count_if(F.col("predicted") == "1").alias("n_predicted_cancelled"),
     )
-    return per.select(
+    shared_root(spark)
+    scores = per.select(
         "split", "n", (F.col("_ok") / F.col("n")).alias("accuracy"),
         (F.greatest(F.col("n_cancelled"), F.col("n") - F.col("n_cancelled")) / F.col("n")).alias("baseline_accuracy"),
         "n_cancelled", "n_predicted_cancelled",
-    )
+    ).checkpoint()
+    f.unpersist()
+    return scores
