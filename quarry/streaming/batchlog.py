@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 COMMIT_SCHEMA = "batch long, attempt string"
+# Input files of a micro-batch. Each batch has a fixed cost, so their number follows the bytes, not the files.
+BATCH_BYTES = 1 << 30
 
 
 class BatchLog:

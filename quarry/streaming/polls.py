@@ -3,9 +3,10 @@
 ``ingest_poll_logs`` reads landed files of log lines as a stream. Each batch parses its lines and
 appends the readings, and the lines that are none, to exactly-once batch logs. A reading takes its
 time from the date line before it, which may have come in an earlier batch, so every log file has
-a state: how far it has come without a gap, its last date line up to there, and the lines beyond
-the first gap, which wait until it is filled. ``poll_readings`` returns what was appended, and
-lines still waiting with the time known for them so far.
+a state: how far it has come without a gap, and its last date line up to there. Lines beyond the
+first gap are written once to a log of waiting lines and read again when the gap is filled.
+``poll_readings`` returns what was appended, and lines still waiting with the time known for them
+so far.
 
 ``hourly_sales`` reads readings as a second stream and appends each batch's sums per UTC hour of
 event time. The final totals add these up (``hourly_totals``), so a reading counts once however
@@ -20,14 +21,13 @@ from pyspark.sql import functions as F
 from quarry.plans.polls import LOG_LINES_SQL
 from quarry.sources.logs import READING_COLUMNS, date_line_instant, parse_poll_log, tag_log_lines
 from quarry.sources.tables import stream_path
-from quarry.streaming.batchlog import BatchLog
+from quarry.streaming.batchlog import BATCH_BYTES, BatchLog
 from quarry.workspace import fresh_dir
 
 READING_SCHEMA = "host string, file string, line_no int, ts timestamp, product string, sales int"
 LINE_SCHEMA = "file string, line_no int, line string"
 LINE = ["file", "line_no", "line"]
-STATE_SCHEMA = ("file string, upto int, date_line struct<line_no int, line string>, "
-                "waiting array<struct<line_no int, line string>>")
+STATE_SCHEMA = "file string, upto int, date_line struct<line_no int, line string>"
 HOURLY_SCHEMA = "window_start timestamp, product string, host string, sales bigint, readings bigint"
 
 
@@ -37,45 +37,49 @@ class PollLog:
     def __init__(self, spark: SparkSession, out: str):
         self.readings = BatchLog(spark, f"{out}/readings")
         self.rejected = BatchLog(spark, f"{out}/rejected")
+        self.beyond_gap = BatchLog(spark, f"{out}/beyond_gap")
         self.states = BatchLog(spark, f"{out}/states")
 
     def state(self, before: int | None = None) -> DataFrame:
         """Every log file's state, or what it was before a batch."""
-        states = self.states.read(STATE_SCHEMA)
-        if before is not None:
-            states = states.where(F.col("batch") < before)
-        return states.groupBy("file").agg(F.max_by(F.struct("upto", "date_line", "waiting"), "batch").alias("s")).select("file", "s.*")
+        return _earlier(self.states.read(STATE_SCHEMA), before).groupBy("file").agg(
+            F.max_by(F.struct("upto", "date_line"), "batch").alias("s")).select("file", "s.*")
+
+    def waiting(self, state: DataFrame, before: int | None = None) -> DataFrame:
+        """The lines that still wait in the log files of ``state``, with the state's columns."""
+        return _earlier(self.beyond_gap.read(LINE_SCHEMA), before).join(state, "file").where("line_no > upto").select(*LINE, "upto", "date_line")
 
     def append(self, batch: DataFrame, batch_id: int) -> None:
-        """Parse a batch's lines together with the lines that waited for them.
-
-        One log file covers one day, which bounds its window and its waiting lines. A batch that
-        is repeated after a crash starts from the same state and skips the tables it has written."""
-        lines = batch.select(*LINE)
-        state = self.state(before=batch_id).join(lines.select("file").distinct(), "file", "left_semi")
-        lines = lines.union(state.select("file", F.inline("waiting")))
-        known = lines.join(state.select("file", "upto", "date_line"), "file", "left").withColumn("upto", F.coalesce("upto", F.lit(0)))
-        place = F.row_number().over(Window.partitionBy("file").orderBy("line_no"))
-        known = known.withColumn("settled", F.col("line_no") - place == F.col("upto")).persist()
+        """Parse a batch's lines, with the lines that waited for them.
+
+        One log file covers one day, which bounds its window. A batch that is repeated after a
+        crash starts from the same state and skips the tables it has written."""
+        new = batch.select(*LINE).join(self.state(before=batch_id), "file", "left").withColumn("upto", F.coalesce("upto", F.lit(0)))
+        # Only a file whose next line has come can go on; the others' waiting lines stay where they are.
+        going_on = new.where("line_no = upto + 1").select("file", "upto", "date_line").dropDuplicates(["file"])
+        known = new.withColumn("is_new", F.lit(True)).union(self.waiting(going_on, before=batch_id).withColumn("is_new", F.lit(False)))
+        is_late = F.col("line_no") <= F.col("upto")  # a further copy of a line
+        place = F.dense_rank().over(Window.partitionBy("file", is_late).orderBy("line_no"))
+        known = known.withColumn("settled", is_late | (F.col("line_no") - place == F.col("upto"))).persist()
         try:
-            settled = known.where("settled").select(*LINE)
-            tagged = tag_log_lines(settled.union(_date_lines(state)))
+            before = known.where("date_line is not null").select("file", "date_line.*").distinct()
+            tagged = tag_log_lines(known.where("settled").select(*LINE).union(before))
             self.readings.write(tagged.where("reason is null").select(*READING_COLUMNS), batch_id)
             self.rejected.write(tagged.where("reason is not null").select(*LINE, "reason"), batch_id)
+            self.beyond_gap.write(known.where("is_new and not settled").select(*LINE), batch_id)
             is_date = F.col("settled") & date_line_instant(F.col("line")).isNotNull()
             self.states.write(known.groupBy("file").agg(
-                F.coalesce(F.max(F.when(F.col("settled"), F.col("line_no"))), F.first("upto")).alias("upto"),
-                F.coalesce(F.max(F.when(is_date, F.struct("line_no", "line"))), F.first("date_line")).alias("date_line"),
-                F.collect_list(F.when(~F.col("settled"), F.struct("line_no", "line"))).alias("waiting")), batch_id)
+                F.greatest(F.max(F.when(F.col("settled"), F.col("line_no"))), F.max("upto")).alias("upto"),
+                F.greatest(F.max(F.when(is_date, F.struct("line_no", "line"))), F.max("date_line")).alias("date_line")), batch_id)
         finally:
             known.unpersist()
 
 
-def _date_lines(state: DataFrame) -> DataFrame:
-    return state.where("date_line is not null").select("file", "date_line.line_no", "date_line.line")
+def _earlier(rows: DataFrame, before: int | None) -> DataFrame:
+    return rows if before is None else rows.where(F.col("batch") < before)
 
 
-def start_poll_ingestion(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int = 1,
+def start_poll_ingestion(spark: SparkSession, landing: str, out: str, checkpoint: str, bytes_per_batch: int = BATCH_BYTES,
                          every: str | None = "1 minute"):
     """Start the ingestion stream and return the running ``StreamingQuery``.
 
@@ -83,22 +87,25 @@ def start_poll_ingestion(spark: SparkSession, landing: str, out: str, checkpoint
     (as a minute-by-minute poller would be collected); with ``every=None`` it processes
     what has landed and stops. Readings go to tables below ``out``; progress is kept in
     ``checkpoint``, so a restart resumes there. ``landing`` is a folder or one file.
+    A batch takes the files that wait, up to ``bytes_per_batch`` but at least one.
     """
-    stream = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    stream = spark.readStream.schema(LINE_SCHEMA).option("maxBytesPerTrigger", bytes_per_batch).parquet(landing)
     writer = stream.writeStream.foreachBatch(PollLog(spark, out).append).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def ingest_poll_logs(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int = 1) -> PollLog:
+def ingest_poll_logs(spark: SparkSession, landing: str, out: str, checkpoint: str, bytes_per_batch: int = BATCH_BYTES) -> PollLog:
     """Run the ingestion stream until every landed file is processed; return its tables."""
-    start_poll_ingestion(spark, landing, out, checkpoint, files_per_batch, every=None).awaitTermination()
+    start_poll_ingestion(spark, landing, out, checkpoint, bytes_per_batch, every=None).awaitTermination()
     return PollLog(spark, out)
 
 
 def poll_readings(log: PollLog) -> tuple[DataFrame, DataFrame]:
     """The appended readings and quarantined lines, and those among lines still waiting."""
     state = log.state()
-    readings, rejected = parse_poll_log(state.select("file", F.inline("waiting")).union(_date_lines(state)))
+    waiting = log.waiting(state)
+    before = waiting.where("date_line is not null").select("file", "date_line.*").distinct()
+    readings, rejected = parse_poll_log(waiting.select(*LINE).union(before))
     return (log.readings.read(READING_SCHEMA).drop("batch").union(readings),
             log.rejected.read(f"{LINE_SCHEMA}, reason string").drop("batch").union(rejected))
 

@@ -161,3 +161,29 @@ def test_blocks_cut_between_batches_are_appended_when_complete(spark):
     got = sorted((r["sales"], r["ts"].minute) for r in readings.collect())
     assert got == [(1, 30), (2, 30), (3, 31), (4, 31), (5, 31)]
     assert [(r["line_no"], r["reason"]) for r in rejected.collect()] == [(1, "before the first date line")]
+
+
+def _in_four_files(spark, small_dir, name):
+    work = tempfile.mkdtemp(prefix="many-files-")
+    spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(4).write.parquet(f"{work}/landing")
+    return work
+
+
+@pytest.mark.parametrize("limit,batches", [({}, 1), ({"bytes_per_batch": 1}, 4)])
+def test_poll_batches_follow_bytes_not_files(spark, small_dir, limit, batches):
+    work = _in_four_files(spark, small_dir, "poll_log")
+    log = spolls.ingest_poll_logs(spark, f"{work}/landing", f"{work}/out", f"{work}/checkpoint", **limit)
+    assert len(os.listdir(f"{work}/out/states/commits")) == batches
+    assert_same(spolls.poll_readings(log)[0], duck(small_dir), polls.BLOCK_LOG_SCAN_SQL)
+
+
+def test_waiting_lines_are_stored_once(spark):
+    """Made-up lines of one log file whose first line comes last."""
+    work = tempfile.mkdtemp(prefix="waiting-")
+    lines = {1: "Mon May  1 09:30:01 UTC 2023"} | {n: f"arc100 : {n}" for n in range(2, 5)}
+    for n in (4, 3, 2, 1):
+        spark.createDataFrame([("host/may01", n, lines[n])], spolls.LINE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{work}/landing")
+        log = spolls.ingest_poll_logs(spark, f"{work}/landing", f"{work}/out", f"{work}/checkpoint")
+    stored = spark.read.option("recursiveFileLookup", True).schema(spolls.LINE_SCHEMA).parquet(f"{work}/out/beyond_gap/data")
+    assert sorted(r["line_no"] for r in stored.collect()) == [2, 3, 4]
+    assert sorted(r["sales"] for r in log.readings.read(spolls.READING_SCHEMA).collect()) == [2, 3, 4]
