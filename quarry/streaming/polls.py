@@ -117,10 +117,10 @@ def stream_poll_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_sales(spark: SparkSession, readings: str, out: str, checkpoint: str, late_by: str = "6 hours",
-                 files_per_batch: int = 100) -> BatchLog:
+                 bytes_per_batch: int = BATCH_BYTES) -> BatchLog:
     """Sum each batch of a stream of readings files per UTC hour, product and host."""
     updates = BatchLog(spark, out)
-    stream = spark.readStream.schema(READING_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(readings)
+    stream = spark.readStream.schema(READING_SCHEMA).option("maxBytesPerTrigger", bytes_per_batch).parquet(readings)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         sums = batch.groupBy(F.window("ts", "1 hour").alias("w"), "product", "host").agg(

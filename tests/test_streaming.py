@@ -187,3 +187,12 @@ def test_waiting_lines_are_stored_once(spark):
     stored = spark.read.option("recursiveFileLookup", True).schema(spolls.LINE_SCHEMA).parquet(f"{work}/out/beyond_gap/data")
     assert sorted(r["line_no"] for r in stored.collect()) == [2, 3, 4]
     assert sorted(r["sales"] for r in log.readings.read(spolls.READING_SCHEMA).collect()) == [2, 3, 4]
+
+
+def test_hourly_sales_take_many_small_files_in_one_batch(spark):
+    work = tempfile.mkdtemp(prefix="hourly-files-")
+    spark.range(101).selectExpr("'h' AS host", "'h/f' AS file", "CAST(id AS INT) AS line_no", "timestamp'2023-05-02 10:00:00' AS ts",
+                                "'arc100' AS product", "1 AS sales").repartition(101, "line_no").write.option("maxRecordsPerFile", 1).parquet(f"{work}/readings")
+    updates = spolls.hourly_sales(spark, f"{work}/readings", f"{work}/hourly", f"{work}/checkpoint")
+    assert os.listdir(f"{work}/hourly/commits") == ["0"]
+    assert [(r["total_sales"], r["n_readings"]) for r in spolls.hourly_totals(updates).collect()] == [(101, 101)]
