@@ -14,16 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.operators.latest import latest_per_key
 from quarry.sources.candles import CANDLE_COLUMNS, CANDLE_KEY, latest_fetches, split_candles
 from quarry.sources.tables import stream_path
-from quarry.streaming.batchlog import BatchLog
+from quarry.streaming.batchlog import BATCH_BYTES, BatchLog
 from quarry.workspace import fresh_dir
 
 RAW_SCHEMA = "symbol string, interval string, fetched_at timestamp, kline array<string>"
 
 
 def upsert_candles(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                   files_per_batch: int = 1) -> BatchLog:
+                   bytes_per_batch: int = BATCH_BYTES) -> BatchLog:
     deltas, quarantine = BatchLog(spark, f"{out}/deltas"), BatchLog(spark, f"{out}/quarantine")
-    reader = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(RAW_SCHEMA).option("maxBytesPerTrigger", bytes_per_batch)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         valid, bad = split_candles(batch)

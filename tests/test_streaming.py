@@ -196,3 +196,11 @@ def test_hourly_sales_take_many_small_files_in_one_batch(spark):
     updates = spolls.hourly_sales(spark, f"{work}/readings", f"{work}/hourly", f"{work}/checkpoint")
     assert os.listdir(f"{work}/hourly/commits") == ["0"]
     assert [(r["total_sales"], r["n_readings"]) for r in spolls.hourly_totals(updates).collect()] == [(101, 101)]
+
+
+@pytest.mark.parametrize("limit,batches", [({}, 1), ({"bytes_per_batch": 1}, 4)])
+def test_candle_batches_follow_bytes_not_files(spark, small_dir, limit, batches):
+    work = _in_four_files(spark, small_dir, "candles")
+    deltas = scandles.upsert_candles(spark, f"{work}/landing", f"{work}/out", f"{work}/checkpoint", **limit)
+    assert len(os.listdir(f"{work}/out/deltas/commits")) == batches
+    assert_same(scandles.current_candles(deltas), duck(small_dir), candles.CANDLE_INGEST_SQL)
