@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarry.sources.api import Fetch
+from quarry.sources.api import Fetch, response_frames
 from quarry.workspace import fresh_dir
 
 
@@ -76,8 +76,9 @@ def fetch_stored(requests: DataFrame, param_cols: list[str], fetch: Fetch, folde
 
     def answers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, sent = AnswerStore(folder), 0
-        for batch in batches:
-            rows = []
+
+        def of(batch: pd.DataFrame) -> Iterator[dict]:
+            nonlocal sent
             for most, params in zip(batch.pop("_most").tolist(), batch.astype(object).to_dict("records")):
                 for attempt in range(1, most + 1):
                     answer = store.read(params, attempt)
@@ -92,10 +93,12 @@ def fetch_stored(requests: DataFrame, param_cols: list[str], fetch: Fetch, folde
                         store.write(params, attempt, *answer)
                         time.sleep(pause)
                     good = usable(*answer)
-                    rows.append((*params.values(), attempt, *answer, good))
+                    yield dict(zip(schema.names, (*params.values(), attempt, *answer, good)))
                     if good:
                         break
-            yield pd.DataFrame(rows, columns=schema.names)
+
+        for batch in batches:
+            yield from response_frames(of(batch), schema.names)
 
     path = fresh_dir(spark, "answers")
     asked.repartition(clients).mapInPandas(answers, schema).write.parquet(path)

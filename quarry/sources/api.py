@@ -14,7 +14,7 @@ the caller, which keeps transport, credentials and endpoints out of this module.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timezone
 
 import pandas as pd
@@ -26,6 +26,8 @@ from quarry.workspace import shared_root
 Fetch = Callable[[dict, float], tuple[int, "str | None"]]
 RESPONSE_FIELDS = "status int, body string, attempts int, fetched_at timestamp"
 RETRY_STATUSES = (429, 500, 502, 503, 504)
+# Characters of response bodies that a task holds before it hands them on.
+HELD_CHARS = 8_000_000
 
 
 def _call(fetch: Fetch, params: dict, timeout: float, attempts: int, pause: float) -> tuple[int, str | None, int]:
@@ -41,6 +43,19 @@ def _call(fetch: Fetch, params: dict, timeout: float, attempts: int, pause: floa
     return status, body, attempts
 
 
+def response_frames(rows: Iterable[dict], columns: list[str], held_chars: int = HELD_CHARS) -> Iterator[pd.DataFrame]:
+    """The responses in frames bounded by the size of their bodies, not by the number of requests."""
+    frame, held = [], 0
+    for row in rows:
+        frame.append(row)
+        held += len(row["body"] or "")
+        if held >= held_chars:
+            yield pd.DataFrame(frame, columns=columns)
+            frame, held = [], 0
+    if frame:
+        yield pd.DataFrame(frame, columns=columns)
+
+
 def fetch_rows(requests: DataFrame, param_cols: list[str], fetch: Fetch, clients: int = 4, timeout: float = 10.0,
                attempts: int = 3, pause: float = 0.75) -> DataFrame:
     """One response row per request row: the request columns plus status, body,
@@ -49,15 +64,16 @@ def fetch_rows(requests: DataFrame, param_cols: list[str], fetch: Fetch, clients
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in requests.select(*param_cols).schema.fields)
     out_schema = f"{schema}, {RESPONSE_FIELDS}"
 
+    def responses(pdf: pd.DataFrame) -> Iterator[dict]:
+        for rec in pdf.to_dict("records"):
+            status, body, n = _call(fetch, rec, timeout, attempts, pause)
+            yield {**rec, "status": status, "body": body, "attempts": n,
+                   "fetched_at": datetime.now(timezone.utc).replace(tzinfo=None)}
+            time.sleep(pause)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = []
-            for rec in pdf.to_dict("records"):
-                status, body, n = _call(fetch, rec, timeout, attempts, pause)
-                rows.append({**rec, "status": status, "body": body, "attempts": n,
-                             "fetched_at": datetime.now(timezone.utc).replace(tzinfo=None)})
-                time.sleep(pause)
-            yield pd.DataFrame(rows, columns=[*param_cols, "status", "body", "attempts", "fetched_at"])
+            yield from response_frames(responses(pdf), [*param_cols, "status", "body", "attempts", "fetched_at"])
 
     return requests.select(*param_cols).repartition(clients).mapInPandas(run, out_schema)
 

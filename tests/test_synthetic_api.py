@@ -65,3 +65,18 @@ def test_enrich_fetches_each_key_once(spark):
                                                   clients=2, pause=0.0).collect()}
     assert out == {1: 50, 2: 50, 3: 60, 4: None}
     assert calls.value == 2
+
+
+def test_responses_are_handed_on_by_the_size_of_their_bodies():
+    from quarry.sources.api import response_frames
+
+    made = []
+
+    def rows():
+        for i in range(5):
+            made.append(i)
+            yield {"id": i, "body": "x" * 10 if i else None}
+
+    frames = response_frames(rows(), ["id", "body"], held_chars=20)
+    assert next(frames)["id"].tolist() == [0, 1, 2] and made == [0, 1, 2]
+    assert [f["id"].tolist() for f in frames] == [[3, 4]]
