txn_describe: slice and sift values where they are read

Symptom: summaries with exact quartiles (txn_describe and others) spill to disk, as all values of a column meet in one task.
Evidence: the bounds that slice a column, a few rows, were joined by sorting; 1.2 million transactions gave 72 MB of shuffle, and a task held up to 303 MB. In a 700 MB heap 93 MB were spilled (Spark's event log).
Fix: with up to 1,000 groups, bounds and wanted slices are broadcast, so only the values near the wanted ranks are shuffled; more groups are joined as before.
Effect: at 1 GB of input CPU 1233 -> 778 s, shuffle 0.64 -> 0.01 GB, spill 0.97 -> 0.00 GB, read 0.56 -> 0.74 GB, longest task 123 -> 39 s, peak JVM execution memory of a task 1108 -> 101 MB; at 6 GB of input CPU 5428 -> 3225 s, shuffle 3.81 -> 0.02 GB, spill 6.05 -> 0.00 GB, read 3.34 -> 4.45 GB, longest task 547 -> 71 s, peak JVM execution memory of a task 1108 -> 101 MB; with hot keys, at 1 GB of input CPU 790 -> 878 s, shuffle 0.64 -> 0.01 GB, spill 0.97 -> 0.00 GB, read 0.56 -> 0.74 GB, longest task 73 -> 40 s, peak JVM execution memory of a task 1108 -> 101 MB.

@@ -11,6 +11,10 @@ one hash map inside one task, so a group holding a third of a large table does n
 3. Only the values of those slices are shuffled, one row per distinct value, and the rank is
    resolved by a running sum inside the slice.
 
+With up to ``BROADCAST_MAX_GROUPS`` groups, the bounds and the wanted slices are sent to every
+task, so the values are sliced and sifted where they are read. With more groups these tables
+grow with the data, and the joins are left to the planner.
+
 Nothing is collected to the driver, and no task sees more than a slice of a group.
 ``approx_quantiles`` is the cheaper single-pass alternative for large data.
 """
@@ -20,8 +24,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.joins import has_at_most
 from quarry.workspace import shared_root
 
+BROADCAST_MAX_GROUPS = 1000
+
 
 def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -52,6 +59,9 @@ def exact_quantiles(
     shared_root(df.sparkSession)
     cuts = vals.groupBy("_g").agg(
         F.percentile_approx("_v", [i / num_slices for i in range(1, num_slices)] or [0.5]).alias("_cuts")).checkpoint()
+    few_groups = has_at_most(cuts, BROADCAST_MAX_GROUPS)
+    if few_groups:
+        cuts = F.broadcast(cuts)
     sliced = vals.join(cuts, "_g").select("_g", "_v", F.size(F.filter("_cuts", lambda c: c < F.col("_v"))).alias("_slice"))
 
     along = Window.partitionBy("_g").orderBy("_slice")
@@ -65,6 +75,8 @@ def exact_quantiles(
         wanted.append(F.struct(F.lit(name).alias("name"), at.alias("at"), F.array_distinct(F.array(*ranks)).alias("ranks")))
     located = slices.withColumn("_w", F.explode(F.array(*wanted))).withColumn("_rank", F.explode("_w.ranks")).where(
         "_rank >= _start and _rank < _start + _slice_n")
+    if few_groups:  # at most two rows a group and probability
+        located = F.broadcast(located.checkpoint())
 
     needed = sliced.join(located.select("_g", "_slice").distinct(), ["_g", "_slice"], "left_semi")
     inside = Window.partitionBy("_g", "_slice").orderBy("_v")

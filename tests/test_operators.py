@@ -83,6 +83,29 @@ def test_exact_quantiles_of_many_values_and_a_null_group(spark):
         assert [r["a"], r["b"], r["c"]] == pytest.approx(want[r["g"]], abs=1e-12)
 
 
+@pytest.mark.parametrize("most_groups", [1000, 1])
+def test_exact_quantiles_sort_only_the_wanted_slices(spark, monkeypatch, most_groups):
+    from quarry.operators import quantiles
+
+    monkeypatch.setattr(quantiles, "BROADCAST_MAX_GROUPS", most_groups)
+    rng = np.random.default_rng(11)
+    rows = [(g, float(v)) for g in ("a", None) for v in np.where(rng.random(3000) < 0.2, 0.5, rng.normal(size=3000))]
+    df = spark.createDataFrame([*rows, *rows[:50], ("a", None), (None, None), ("empty", None)], "g string, v double")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = exact_quantiles(df, "v", {"low": 0.25, "mid": 0.5, "high": 0.75}, ["g"])
+        got = {r["g"]: (r["n"], r["low"], r["mid"], r["high"]) for r in out.collect()}
+        plan = out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert set(got) == {"a", None}
+    for g, found in got.items():
+        values = [v for k, v in [*rows, *rows[:50]] if k == g]
+        assert found == pytest.approx((len(values), *np.quantile(values, [0.25, 0.5, 0.75])))
+    assert ("SortMergeJoin" in plan) == (most_groups == 1)
+
+
 def test_histogram_matches_numpy(spark):
     rng = np.random.default_rng(9)
     vals = rng.exponential(3.0, 1000)
